@@ -1,0 +1,28 @@
+"""Small weighted stand-ins for large sets of points."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from stormwarden.functions.sql import literal, ratio, uniform
+from stormwarden.operators.frames import aggregate, extend
+from stormwarden.operators.joins import Lookup
+
+
+def representatives(points: DataFrame, by: Sequence[str], leverage: str, size: int, seed: int) -> DataFrame:
+    """Reduce each group of points with ``id`` and ``weight`` to at most about ``3 * size`` of equal total weight.
+
+    Points are drawn in proportion to their weight, or to their weighted leverage (a distance from the group's
+    middle), so heavy points and outliers are never missed (Bachem, Lucic and Krause, "Scalable k-Means Clustering
+    via Lightweight Coresets", 2018). A group of up to ``size`` points is kept whole.
+    """
+    totals = aggregate(points, by, _count="count(*)", _weight="sum(weight)", _pull=f"sum(weight * {leverage})")
+    importance = f"greatest(1 / _count, weight / _weight, {ratio(f'weight * {leverage}', '_pull')})"
+    chance = f"if(_count <= {size}, 1D, least(1D, {size} * {importance}))"
+    drawn = extend(Lookup(totals, by).attach(points), _chance=chance).where(f"{uniform('id', literal(seed))} < _chance")
+
+    def group_sum(amount: str, condition: str) -> str:
+        return f"sum(if({condition}, {amount}, 0)) OVER (PARTITION BY {', '.join(by)})"
+
+    correction = f"(_weight - {group_sum('weight', '_chance = 1')}) / {group_sum('weight / _chance', '_chance < 1')}"
+    return extend(drawn, weight=f"if(_chance = 1, weight, weight / _chance * {correction})").selectExpr(*points.columns)
