@@ -152,7 +152,9 @@ class Settings:
         return _overridden(cls(), tomllib.loads(text))
 
 
-def _overridden(section: Any, values: Mapping[str, Any]) -> Any:
+def _overridden(section: Any, values: Any) -> Any:
+    if not isinstance(values, Mapping):
+        raise ValueError(f"the settings of {type(section).__name__} must be given as a table")
     unknown = values.keys() - {field.name for field in fields(section)}
     if unknown:
         raise ValueError(f"unknown settings in {type(section).__name__}: {', '.join(sorted(unknown))}")

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormwarden.operators import metrics
 from stormwarden.operators.ordering import ranked
 from stormwarden.operators.scores import MODEL, with_labels
-from stormwarden.plans.risk_states import load_scores
-from stormwarden.plans.study import load_incidents
+from stormwarden.plans.study import load_incidents, load_scores
 from stormwarden.sources.storage import materialize
 
 _MODEL_FOLD = (*MODEL, "fold")

@@ -16,7 +16,8 @@ from stormwarden.operators.frames import extend
 from stormwarden.operators.markov import with_outlook
 from stormwarden.operators.scores import SCORE_KEYS
 from stormwarden.parallel import concurrently
-from stormwarden.plans.risk_states import load_scores, model_chains
+from stormwarden.plans.risk_states import model_chains
+from stormwarden.plans.study import load_scores
 from stormwarden.sources.storage import materialize, scratch_path
 from stormwarden.sources.tables import read_readings, stream_readings, stream_table
 from stormwarden.streaming import tables

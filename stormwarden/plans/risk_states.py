@@ -7,9 +7,9 @@ from stormwarden.operators import markov
 from stormwarden.operators.distributions import approximate_percentiles
 from stormwarden.operators.frames import aggregate
 from stormwarden.operators.joins import Lookup
-from stormwarden.operators.scores import MODEL, current_scores
+from stormwarden.operators.scores import MODEL
+from stormwarden.plans.study import load_scores
 from stormwarden.sources.storage import materialize
-from stormwarden.sources.tables import read_table
 
 _TRAINING = "fold = 'train'"
 _CHANCES = tuple(f"p_{state}" for state in STATES)
@@ -17,11 +17,6 @@ _FORECAST_MONTHS = 3
 _CUT_POINT_RANK_ERROR = 0.001
 
 
-def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current entries of a data folder's score log."""
-    return current_scores(read_table(spark, data_dir, "model_scores"))
-
-
 def model_chains(scores: DataFrame, settings: Settings) -> Lookup:
     """Each logged model's cut points and transitions, learned from the training fold of its stored scores."""
     return Lookup(markov.fit_chains(scores.where(_TRAINING), MODEL, settings.alerting), MODEL)

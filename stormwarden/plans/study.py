@@ -14,6 +14,7 @@ from stormwarden.operators import panel, stations
 from stormwarden.operators.cleaning import clean_reports
 from stormwarden.operators.exploration import common_types
 from stormwarden.operators.features import with_features
+from stormwarden.operators.scores import current_scores
 from stormwarden.operators.splits import Split, cutoff_period, find_split
 from stormwarden.operators.weather import monthly_moments
 from stormwarden.parallel import concurrently
@@ -26,6 +27,11 @@ def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reports(read_table(spark, data_dir, "incident_reports"))
 
 
+def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current entries of a data folder's score log."""
+    return current_scores(read_table(spark, data_dir, "model_scores"))
+
+
 @dataclass
 class Study:
     """One set of raw readings and incident reports, and what follows from them up to the model rows.

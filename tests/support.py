@@ -11,9 +11,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from stormwarden.config import Boosting, Forest, Settings
 from stormwarden.plans import sql
 from stormwarden.sources.tables import SCHEMAS
 
+# Models with few trees, for tests of everything around the fit.
+SMALL_MODELS = Settings(
+    forest=Forest(trees=24, depth=6, leaf_rows=5),
+    forecast_forest=Forest(trees=6, depth=6, leaf_rows=5),
+    type_forest=Forest(trees=8, depth=8, leaf_rows=1),
+    boosting=Boosting(trees=8),
+)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
