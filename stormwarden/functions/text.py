@@ -3,13 +3,13 @@
 _SPACE = r"\p{IsWhite_Space}"
 
 # The accepted spellings. Spark's casts alone would also take '2021', '3d' or 'NaN'.
-_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+)?+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def strip(text: str) -> str:
     """Without outer white space of any Unicode kind; ``trim`` would leave tabs and no-break spaces."""
-    return rf"regexp_replace({text}, r'^{_SPACE}++|{_SPACE}++\z', '')"
+    return f"regexp_extract({text}, r'(?s)[^{_SPACE}](?:.*[^{_SPACE}])?', 0)"
 
 
 def _matching(text: str, pattern: str) -> str:

@@ -125,6 +125,13 @@ def ranking_quality(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def best_case_quality(scores: DataFrame, by: Sequence[str], steps: int = THRESHOLD_STEPS) -> DataFrame:
+    """Per group of stored scores: the ``threshold`` that is best on them, its ``f1``, and the ranking quality."""
+    tuned = best_outcomes(threshold_sweep(scores, by, steps), by)
+    rated = tuned.join(ranking_quality(score_levels(scores, by), by), list(by))
+    return rated.select(*by, "n", "n_positive", "threshold", "f1", "average_precision", "roc_auc")
+
+
 def forecast_errors(pairs: DataFrame, by: Sequence[str], predicted: str, actual: str = "target_value") -> DataFrame:
     """``mae``, ``rmse`` and ``r2`` per group. For a constant target r2 is 1 if the forecast is exact, else 0."""
     error = f"({predicted} - {actual})"

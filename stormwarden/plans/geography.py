@@ -8,7 +8,7 @@ from stormwarden.operators import distributions, stations
 from stormwarden.operators.exploration import typical_conditions
 from stormwarden.operators.features import by_variable
 from stormwarden.operators.frames import aggregate, stack
-from stormwarden.operators.ordering import top_rows
+from stormwarden.operators.ordering import ranked, top_rows
 from stormwarden.operators.spatial import pairs_within
 from stormwarden.parallel import concurrently
 from stormwarden.plans.exploration import BUSIEST_ENTITIES
@@ -70,6 +70,12 @@ def nearest_station(
     return sources
 
 
+def nearby_matches(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The municipalities that borrow a neighbour's weather, closest first; the last ones are the least reliable."""
+    nearby = Study.open(spark, data_dir, settings).weather_sources.where("match_level = 'nearby'").drop("match_level")
+    return ranked(nearby, [], ["distance_km", "entity"])
+
+
 def enrich_incidents(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that build the municipality-by-month panel, its features, targets and splits."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.config import DEFAULTS, VARIABLES, Settings
@@ -68,6 +70,12 @@ def temporal_split(spark: SparkSession, data_dir: str, *, settings: Settings = D
     return extend(_split_labels(study), cutoff=f"date({literal(study.cutoff)})")
 
 
+def chronological_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The temporal split with the latest training months as validation, so that thresholds are tuned out of time."""
+    by_period = replace(settings.splitting, validation_order="period")
+    return temporal_split(spark, data_dir, settings=replace(settings, splitting=by_period))
+
+
 def class_balance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How rare incident months are in the panel, in each split and among cells with their own temperature."""
     study = Study.open(spark, data_dir, settings)
