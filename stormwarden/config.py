@@ -99,6 +99,10 @@ class Clustering:
     search_starts: int = 10
     final_starts: int = 20
 
+    def __post_init__(self) -> None:
+        if self.max_clusters < 2 or min(self.search_starts, self.final_starts) < 1:
+            raise ValueError("clustering needs at least two clusters and one start")
+
 
 @dataclass(frozen=True)
 class Alerting:
@@ -126,6 +130,18 @@ class Alerting:
             raise ValueError("the alert bands must rise from yellow to red")
 
 
+@dataclass(frozen=True)
+class Streaming:
+    """The pace of the streams.
+
+    ``files_per_batch`` limits how many input files one batch takes. Without an ``interval`` a stream takes in what
+    has arrived and ends; with one, such as ``"5 minutes"``, it looks for new files that often until it is stopped.
+    """
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that can be tuned. The defaults describe the standard monthly run."""
@@ -134,6 +150,7 @@ class Settings:
     splitting: Splitting = Splitting()
     clustering: Clustering = Clustering()
     alerting: Alerting = Alerting()
+    streaming: Streaming = Streaming()
     forest: Forest = Forest(trees=300, depth=10, leaf_rows=5)
     forecast_forest: Forest = Forest(trees=200, depth=8, leaf_rows=5)
     type_forest: Forest = Forest(trees=100, depth=30, leaf_rows=1)

@@ -22,10 +22,11 @@ def euclidean(a: str, b: str) -> str:
     return f"sqrt(aggregate(zip_with({a}, {b}, (p, q) -> (p - q) * (p - q)), 0D, (total, term) -> total + term))"
 
 
-def nearest_centre(vector: str, centres: Sequence[Point]) -> str:
-    """``struct(distance, cluster)`` for the closest of the centres; a tie goes to the first."""
-    candidate = f"struct({euclidean(vector, 'centre')} AS distance, position AS cluster)"
-    return f"array_min(transform({literal(centres)}, (centre, position) -> {candidate}))"
+def nearest_centre(vector: str, centres: Iterable[tuple[int, Point]]) -> str:
+    """``struct(distance, cluster)`` for the closest of the numbered centres; a tie goes to the lowest number."""
+    numbers, points = zip(*centres)
+    candidate = f"struct({euclidean(vector, 'centre')} AS distance, bigint(number) AS cluster)"
+    return f"array_min(zip_with({literal(numbers)}, {literal(points)}, (number, centre) -> {candidate}))"
 
 
 def between(start: str, end: str, share: str) -> str:

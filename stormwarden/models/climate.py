@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +27,8 @@ RARITY_FEATURES = ("cluster", "distance", "rarity_z")
 
 _FEWEST_PROFILES = 4
 
-# Climate zones come from a handbook. A table with more rows than this is something else.
-_MOST_ZONES = 10_000
+# Centres are written into the query, so one pass over the profiles compares them with at most this many.
+CENTRES_PER_PASS = 1000
 
 _CANDIDATE_SCHEMA = (
     "k int, cluster int, centroid array<double>, size bigint, inertia double, silhouette double, chosen boolean"
@@ -49,15 +49,15 @@ def distinct_points(profiles: DataFrame, *carried: str) -> DataFrame:
     return materialize(aggregate(profiles, ["vector", *carried], id="min(entity)", weight="count(*)"))
 
 
-def rarity(profiles: DataFrame, centres: Sequence[Point]) -> DataFrame:
+def rarity(profiles: DataFrame, centres: Iterable[tuple[int, Point]]) -> DataFrame:
     """Add the nearest centre's number as ``cluster``, the ``distance`` to it, and that as a z-score, ``rarity_z``.
 
     Without centres there are no rows.
     """
-    if not centres:
-        return extend(profiles.limit(0), cluster="0", distance="0D", rarity_z="0D")
-    placed = extend(profiles, nearest=nearest_centre("vector", centres))
-    placed = materialize(placed.selectExpr(*profiles.columns, "nearest.cluster", "nearest.distance"))
+    searched = extend(profiles, nearest="CAST(NULL AS struct<distance double, cluster bigint>)")
+    for some in batched(centres, CENTRES_PER_PASS):
+        searched = materialize(extend(searched, nearest=f"least(nearest, {nearest_centre('vector', some)})"))
+    placed = searched.where("nearest IS NOT NULL").selectExpr(*profiles.columns, "nearest.cluster", "nearest.distance")
     spread = "if(min(distance) = max(distance), array(min(distance), 0D), array(avg(distance), stddev_pop(distance)))"
     mean, deviation = placed.selectExpr(spread).first()[0]
     return extend(placed, rarity_z=f"(distance - {literal(mean)}) / ({literal(deviation)} + {literal(EPSILON)})")
@@ -91,12 +91,9 @@ class ProfileSpace:
 
     def zone_rarity(self, zones: DataFrame) -> DataFrame:
         """The :func:`rarity` of the profiles against given climate zones, with the ``zone_id`` as ``cluster``."""
-        listed = zones.select("zone_id", *ZONE_COLUMNS).head(_MOST_ZONES + 1)
-        if len(listed) > _MOST_ZONES:
-            raise ValueError(f"expected at most {_MOST_ZONES} climate zones")
-        usable = sorted(zone for zone in listed if all(map(math.isfinite, zone[1:])))
-        placed = rarity(self.scored, [self.scaling.scale(zone[1:]) for zone in usable])
-        return extend(placed, cluster=f"bigint(get({literal(zone.zone_id for zone in usable)}, cluster))")
+        finite = " AND ".join(f"abs({name}) < double('inf')" for name in ZONE_COLUMNS)
+        usable = zones.where(finite).select("zone_id", *ZONE_COLUMNS).toLocalIterator()
+        return rarity(self.scored, ((zone_id, self.scaling.scale(point)) for zone_id, *point in usable))
 
 
 @dataclass(frozen=True)
@@ -118,7 +115,7 @@ class ClusterChoice:
         ks = range(2, min(settings.clustering.max_clusters, count // 2) + 1)
         candidates = search.fit(ks, settings.clustering.search_starts)
         placings = rows(
-            {"clustering": literal(k), "nearest": nearest_centre("vector", clusters.centres)}
+            {"clustering": literal(k), "nearest": nearest_centre("vector", enumerate(clusters.centres))}
             for k, clusters in candidates.items()
         )
         placed = materialize(points.selectExpr("*", placings).selectExpr(*points.columns, "clustering", "nearest.*"))

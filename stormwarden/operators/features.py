@@ -37,10 +37,8 @@ def lags(variable: str) -> dict[str, str]:
 
 def rolling_means(variable: str) -> dict[str, str]:
     """The average of the known means in the previous three and six rows, the current one excluded."""
-    return {
-        f"{variable}_roll{span}": f"avg({variable}_mean) OVER ({_HISTORY} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)"
-        for span in _ROLLING_SPANS
-    }
+    windows = {span: f"{_HISTORY} ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING" for span in _ROLLING_SPANS}
+    return {f"{variable}_roll{span}": f"avg({variable}_mean) OVER ({window})" for span, window in windows.items()}
 
 
 def baseline_size(variable: str, before: date | None = None) -> str:

@@ -44,7 +44,8 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str], steps: int = THRESHOLD
     downwards = f"{group} ORDER BY step DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
     tp, fp = (f"sum({count}) OVER ({downwards} CURRENT ROW)" for count in _CLASS_COUNTS)
     positives, negatives = (f"sum({count}) OVER ({downwards} UNBOUNDED FOLLOWING)" for count in _CLASS_COUNTS)
-    swept = extend(counts, threshold=threshold("step"), tp=tp, fp=fp, fn=f"{positives} - {tp}", tn=f"{negatives} - {fp}")
+    outcomes = {"tp": tp, "fp": fp, "fn": f"{positives} - {tp}", "tn": f"{negatives} - {fp}"}
+    swept = extend(counts, threshold=threshold("step"), **outcomes)
     return extend(swept.where("step >= 0").drop(*_CLASS_COUNTS), f1=F1)
 
 

@@ -115,6 +115,7 @@ def model_rows(panel: DataFrame) -> DataFrame:
 def with_type_labels(cells: DataFrame, incidents: DataFrame, types: list[str]) -> DataFrame:
     """Add ``type_labels``: for each of the given incident types, in order, 1 if the cell had one and otherwise 0."""
     wanted = f"CAST({literal(types)} AS array<string>)"
-    found = incident_cells(incidents.where(f"array_contains({wanted}, incident_type)"), seen="collect_set(incident_type)")
+    listed = incidents.where(f"array_contains({wanted}, incident_type)")
+    found = incident_cells(listed, seen="collect_set(incident_type)")
     labels = f"transform({wanted}, name -> int(array_contains(seen, name) IS TRUE)) AS type_labels"
     return cells.join(found.drop("n_incidents"), list(CELL), "left").selectExpr(*cells.columns, labels)

@@ -17,6 +17,9 @@ from stormwarden.operators.frames import aggregate, extend
 from stormwarden.operators.joins import Lookup
 from stormwarden.operators.moments import STATISTICS
 
+# All that statistics per municipality read of a raw reading.
+SUMMARY_INPUT = ("variable", "municipality", "observed_at", "observed_value")
+
 MONTHLY_KEYS = ("variable", "entity", "period")
 SERIES_KEYS = ("variable", "entity")
 

@@ -2,7 +2,7 @@
 
 Each takes in whatever has arrived since the last run on the same ``output_dir`` and returns the table as it then
 stands, so it can be scheduled as often as needed and stopped at any time. Without an ``output_dir`` it starts from
-nothing in a scratch folder. ``files_per_batch`` limits how many input files one batch takes.
+nothing in a scratch folder. ``settings.streaming`` can limit the size of a batch, or keep a stream running.
 """
 
 from datetime import date
@@ -13,19 +13,18 @@ from stormwarden.config import DEFAULTS, Settings
 from stormwarden.functions.sql import literal
 from stormwarden.operators import moments, weather
 from stormwarden.operators.frames import extend
-from stormwarden.operators.markov import with_outlook
-from stormwarden.operators.scores import SCORE_KEYS
-from stormwarden.parallel import concurrently
+from stormwarden.operators.joins import Lookup
+from stormwarden.operators.scores import MODEL, SCORE_KEYS
 from stormwarden.plans.risk_states import model_chains
 from stormwarden.plans.study import load_scores
-from stormwarden.sources.storage import materialize, scratch_path
+from stormwarden.sources.storage import Outputs, materialize, scratch_path
 from stormwarden.sources.tables import read_readings, stream_readings, stream_table
 from stormwarden.streaming import tables
 from stormwarden.streaming.sinks import append_stream, appended_rows, upsert_stream
 
 
-def _folder(spark: SparkSession, output_dir: str | None, table: str) -> str:
-    return f"{output_dir or scratch_path(spark)}/{table}"
+def _outputs(spark: SparkSession, output_dir: str | None) -> Outputs:
+    return Outputs(spark, str(output_dir or scratch_path(spark)))
 
 
 def _published_before(day: date) -> str:
@@ -33,21 +32,22 @@ def _published_before(day: date) -> str:
 
 
 def stream_portal_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The clean readings of all portal responses. Failed responses are stored beside them, under ``failed=true``."""
-    folder = _folder(spark, output_dir, "portal_readings")
-    rows = tables.portal_rows(stream_table(spark, data_dir, "portal_responses", files_per_batch))
-    append_stream(rows, folder, partition_by=["failed"]).awaitTermination()
+    folder = _outputs(spark, output_dir).path("portal_readings")
+    rows = tables.portal_rows(stream_table(spark, data_dir, "portal_responses", settings.streaming))
+    append_stream(rows, folder, settings.streaming, partition_by=["failed"]).awaitTermination()
     return appended_rows(rows, folder).where("NOT failed").drop("failed")
 
 
 def stream_monthly_stats(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Each variable's statistics per municipality and month of observation, however late a reading is published."""
-    table = tables.monthly_table(spark, _folder(spark, output_dir, "streamed_monthly"))
-    upsert_stream(stream_readings(spark, data_dir, files_per_batch), tables.monthly_changes, table).awaitTermination()
+    table = tables.monthly_table(spark, _outputs(spark, output_dir).path("streamed_monthly"))
+    readings = stream_readings(spark, data_dir, settings.streaming).select(*weather.SUMMARY_INPUT)
+    upsert_stream(readings, tables.monthly_changes, table, settings.streaming).awaitTermination()
     return weather.local_statistics(table.read())
 
 
@@ -58,48 +58,48 @@ def stream_anomaly_flags(
     since: date = date(2024, 1, 1),
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The readings published since a date that are extreme against what their municipality published before it."""
-    folder = _folder(spark, output_dir, "extreme_readings")
-    usual = weather.baselines(weather.series_moments(read_readings(spark, data_dir).where(_published_before(since))))
-    arriving = stream_readings(spark, data_dir, files_per_batch).where(f"NOT {_published_before(since)}")
+    """The readings published since a date that are extreme against what their municipality published before it.
+
+    The first run fixes that baseline in the output folder, so later runs need not scan the history again.
+    """
+    outputs = _outputs(spark, output_dir)
+    history = read_readings(spark, data_dir).where(_published_before(since))
+    usual = weather.baselines(outputs.publish_once(f"baseline_before_{since}", lambda: weather.series_moments(history)))
+    arriving = stream_readings(spark, data_dir, settings.streaming).where(f"NOT {_published_before(since)}")
     flagged = tables.extreme_readings(arriving, usual, settings.anomaly_z)
-    append_stream(flagged, folder).awaitTermination()
+    folder = outputs.path(f"extreme_since_{since}")
+    append_stream(flagged, folder, settings.streaming).awaitTermination()
     return appended_rows(flagged, folder)
 
 
 def stream_incident_labels(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Each municipality-month's number of incidents and their severity, however late a report is filed."""
-    table = tables.label_table(spark, _folder(spark, output_dir, "incident_labels"))
-    reports = stream_table(spark, data_dir, "incident_reports", files_per_batch).drop("remarks")
-    upsert_stream(reports, tables.label_changes, table).awaitTermination()
+    table = tables.label_table(spark, _outputs(spark, output_dir).path("incident_labels"))
+    reports = stream_table(spark, data_dir, "incident_reports", settings.streaming)
+    upsert_stream(reports.drop("remarks"), tables.label_changes, table, settings.streaming).awaitTermination()
     return table.read().drop("delivery")
 
 
 def stream_risk_states(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    settings: Settings = DEFAULTS,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Each municipality's latest score per model, with its risk state and its chance of high risk next month.
 
-    The board stores the scores. States are looked up on reading, so all rows follow the same cut points.
+    The first run learns the cut points and transitions from the whole log and fixes them as ``risk_chains``.
     """
-    board = tables.score_board(spark, _folder(spark, output_dir, "score_board"))
-    log = stream_table(spark, data_dir, "model_scores", files_per_batch)
-    chains, _ = concurrently(
-        spark,
-        lambda: model_chains(materialize(load_scores(spark, data_dir)), settings),
-        lambda: upsert_stream(log, tables.board_changes, board).awaitTermination(),
-    )
-    entries = board.read().select(*SCORE_KEYS, "score_id", "probability")
-    return with_outlook(entries, chains, "probability").drop("lower", "upper")
+    outputs = _outputs(spark, output_dir)
+
+    def learn() -> DataFrame:
+        return model_chains(materialize(load_scores(spark, data_dir)), settings)
+
+    chains = Lookup(outputs.publish_once("risk_chains", learn), MODEL)
+    board = tables.risk_board(spark, outputs.path("risk_board"), chains)
+    log = stream_table(spark, data_dir, "model_scores", settings.streaming)
+    upsert_stream(log, tables.board_changes, board, settings.streaming).awaitTermination()
+    return board.read().select(*SCORE_KEYS, "score_id", "probability", "state", "p_high_next")
 
 
 def refresh_monthly_stats(
@@ -110,7 +110,7 @@ def refresh_monthly_stats(
     Returns the merged table with what the delivery did to each row. Repeating or resuming the job changes nothing.
     """
     readings = read_readings(spark, data_dir)
-    table = tables.monthly_table(spark, _folder(spark, output_dir, f"monthly_refreshed_{since}"))
+    table = tables.monthly_table(spark, _outputs(spark, output_dir).path(f"monthly_refreshed_{since}"))
     delivery = f"since-{since}"
     table.upsert(tables.monthly_changes(readings.where(_published_before(since))), f"before-{since}")
     table.upsert(tables.monthly_changes(readings.where(f"NOT {_published_before(since)}")), delivery)

@@ -17,9 +17,9 @@ _FORECAST_MONTHS = 3
 _CUT_POINT_RANK_ERROR = 0.001
 
 
-def model_chains(scores: DataFrame, settings: Settings) -> Lookup:
+def model_chains(scores: DataFrame, settings: Settings) -> DataFrame:
     """Each logged model's cut points and transitions, learned from the training fold of its stored scores."""
-    return Lookup(markov.fit_chains(scores.where(_TRAINING), MODEL, settings.alerting), MODEL)
+    return markov.fit_chains(scores.where(_TRAINING), MODEL, settings.alerting)
 
 
 def state_thresholds(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,13 +44,13 @@ def assign_states(spark: SparkSession, data_dir: str, *, settings: Settings = DE
 def markov_risk_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How municipalities move between risk states under each model, and the long-run share of each state."""
     training = materialize(load_scores(spark, data_dir).where(_TRAINING))
-    return markov.transition_rows(markov.fit_chains(training, MODEL, settings.alerting), MODEL)
+    return markov.transition_rows(model_chains(training, settings), MODEL)
 
 
 def state_forecast(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each municipality's chances of low, medium and high risk now and in each of the next three months."""
     scores = materialize(load_scores(spark, data_dir))
-    chains = model_chains(scores, settings)
+    chains = Lookup(model_chains(scores, settings), MODEL)
     latest = aggregate(scores, [*MODEL, "entity"], period="max(period)", probability="max_by(probability, period)")
     outlooks = Lookup(markov.state_outlooks(chains.table, MODEL, _FORECAST_MONTHS), [*MODEL, "state"])
     forecast = outlooks.attach(markov.with_outlook(latest, chains, "probability"))

@@ -10,7 +10,8 @@ sweep AS (
             2 * sum(label) FILTER (chance >= threshold) / nullif(count(*) FILTER (chance >= threshold) + sum(label), 0),
             0
         ) AS f1
-    FROM staged, decision_thresholds
+    FROM staged
+    JOIN decision_thresholds ON true
     GROUP BY model_name, stage, threshold
 ),
 ranking AS (

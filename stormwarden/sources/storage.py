@@ -12,7 +12,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,12 +35,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    files, location = _locate(spark, path)
-    return files.exists(location)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at the path."""
     files, location = _locate(spark, path)
@@ -53,11 +47,10 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def version_of(spark: SparkSession, path: str) -> tuple[str, int, int]:
-    """Full name, time of change and size: values that differ once the file or folder is replaced or extended."""
-    files, location = _locate(spark, path)
-    status = files.getFileStatus(location)
-    return status.getPath().toString(), status.getModificationTime(), stored_bytes(spark, path)
+def version_of(spark: SparkSession, path: str) -> int | None:
+    """A number that changes once a file at or below the path is added, replaced or removed. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def digest(*values: Any) -> str:
@@ -154,21 +147,29 @@ class Outputs:
         """The chosen folder or, by default, one in shared storage that belongs to this job and input."""
         return cls(spark, str(output_dir or f"{shared_folder(spark)}/{job}/{digest(str(data_dir))}"))
 
+    def path(self, name: str) -> str:
+        """The folder of the named table."""
+        return f"{self.folder}/{name}"
+
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the named table by the frame and return what was stored."""
-        edition = next_edition(self.spark, f"{self.folder}/{name}")
+        edition = next_edition(self.spark, self.path(name))
         frame.write.parquet(edition.path, partitionBy=list(partition_by) or None)
         edition.mark_complete(self.spark)
         log.info("published %s", edition.path)
         return self.spark.read.schema(frame.schema).parquet(edition.path).selectExpr(*frame.columns)
 
+    def publish_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The named table, which is computed only if no earlier run has published it."""
+        return self.read(name) if current_edition(self.spark, self.path(name)) else self.publish(name, compute())
+
     def publish_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Publish several tables side by side."""
         return for_each(self.spark, frames, lambda name: self.publish(name, frames[name]))
 
     def read(self, name: str) -> DataFrame:
         """The current content of the named table."""
-        edition = current_edition(self.spark, f"{self.folder}/{name}")
+        edition = current_edition(self.spark, self.path(name))
         if edition is None:
             raise FileNotFoundError(f"no complete table '{name}' in {self.folder}")
         return self.spark.read.parquet(edition.path)

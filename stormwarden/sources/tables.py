@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormwarden.config import SEVERITY_WEIGHTS
+from stormwarden.config import SEVERITY_WEIGHTS, Streaming
 from stormwarden.sources.storage import is_folder
 
 READING_TABLES = {"temp": "temperature_readings", "prec": "precipitation_readings", "hum": "humidity_readings"}
@@ -68,11 +68,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Streaming) -> DataFrame:
     """One input table as a stream of the files that appear in it."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark would pass over a file that is copied in with a time stamp a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     path = table_path(data_dir, name)
@@ -90,6 +90,6 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack_variables(lambda name: read_table(spark, data_dir, name))
 
 
-def stream_readings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_readings(spark: SparkSession, data_dir: str, pace: Streaming) -> DataFrame:
     """:func:`read_readings` as a stream."""
-    return _stack_variables(lambda name: stream_table(spark, data_dir, name, files_per_batch))
+    return _stack_variables(lambda name: stream_table(spark, data_dir, name, pace))

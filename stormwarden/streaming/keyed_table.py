@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.functions.sql import literal
-from stormwarden.operators.frames import extend, local_frame
+from stormwarden.operators.frames import extend, local_frame, stack
 from stormwarden.sources.storage import Edition, editions, next_edition
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -82,7 +82,7 @@ class KeyedTable:
 
     def _write(self, stored: DataFrame, changes: DataFrame, kind: str, delivery: str) -> None:
         edition = next_edition(self.spark, self.folder, f"{kind}-{delivery}")
-        both = extend(stored.drop("delivery"), is_new="false").unionByName(extend(changes, is_new="true"))
+        both = stack([extend(stored.drop("delivery"), is_new="false"), extend(changes, is_new="true")])
         merged = extend(self.combine(both), delivery=literal(delivery), edition=literal(edition.number))
         merged.sortWithinPartitions(self.prune_by or self.keys[0]).write.parquet(edition.path)
         edition.mark_complete(self.spark)

@@ -1,8 +1,7 @@
 """Running a stream into a stored table.
 
 Progress is kept inside the table's folder, so starting again on the same folder resumes where the last run
-stopped. Without an ``interval`` a stream takes what has arrived and ends; with one, such as ``"5 minutes"``, it
-keeps running. No stream sets a watermark: all state is in the stored table, so nothing is ever too late.
+stopped. No stream sets a watermark: all state is in the stored table, so nothing is ever too late.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,20 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stormwarden.config import Streaming
 from stormwarden.streaming.keyed_table import KeyedTable
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+def _start(writer: DataStreamWriter, folder: str, pace: Streaming) -> StreamingQuery:
+    paced = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return paced.option("checkpointLocation", f"{folder}/progress").start()
 
 
-def append_stream(
-    stream: DataFrame, folder: str, partition_by: Sequence[str] = (), interval: str | None = None
-) -> StreamingQuery:
+def append_stream(stream: DataFrame, folder: str, pace: Streaming, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append every row exactly once. Spark's file sink lists the files of finished batches; readers see only those."""
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/rows")
-    return _start(writer, folder, interval)
+    return _start(writer, folder, pace)
 
 
 def appended_rows(stream: DataFrame, folder: str) -> DataFrame:
@@ -32,11 +30,14 @@ def appended_rows(stream: DataFrame, folder: str) -> DataFrame:
 
 
 def upsert_stream(
-    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: KeyedTable, interval: str | None = None
+    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: KeyedTable, pace: Streaming
 ) -> StreamingQuery:
-    """Merge the summary of every batch into the table. A batch replayed after a stop is recognised by its id."""
+    """Merge the summary of every batch into the table. A batch replayed after a stop is recognised by its id.
+
+    Spark reads every column of the stream for a batch, so pass only those that the summary needs.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(summarize(batch), f"batch-{batch_id}")
 
-    return _start(stream.writeStream.foreachBatch(merge), table.folder, interval)
+    return _start(stream.writeStream.foreachBatch(merge), table.folder, pace)

@@ -6,6 +6,7 @@ from stormwarden.operators import moments
 from stormwarden.operators.cleaning import USABLE, clean_readings, clean_reports, conform_readings, type_readings
 from stormwarden.operators.frames import aggregate, extend
 from stormwarden.operators.joins import Lookup
+from stormwarden.operators.markov import with_outlook
 from stormwarden.operators.panel import CELL, incident_cells
 from stormwarden.operators.scores import latest_entries, log_entries
 from stormwarden.operators.weather import MONTHLY_KEYS, flag_anomalies, monthly_moments
@@ -55,17 +56,21 @@ def label_changes(reports: DataFrame) -> DataFrame:
     return incident_cells(dated, total_severity="sum(severity)", last_published_at="max(published_at)")
 
 
-def score_board(spark: SparkSession, folder: str) -> KeyedTable:
-    """The most recent log entry per model and entity."""
+def risk_board(spark: SparkSession, folder: str, chains: Lookup) -> KeyedTable:
+    """The most recent log entry per entity and model that has a chain, with its state and outlook."""
     schema = (
         "model_name string, entity string, period date, scored_at timestamp_ntz, score_id bigint, fold string,"
-        " probability double"
+        " probability double, state string, p_high_next double"
     )
-    return KeyedTable(spark, folder, schema, _BOARD_KEYS, lambda entries: latest_entries(entries, _BOARD_KEYS))
+
+    def combine(entries: DataFrame) -> DataFrame:
+        return with_outlook(latest_entries(entries, _BOARD_KEYS), chains, "probability").drop("lower", "upper")
+
+    return KeyedTable(spark, folder, schema, _BOARD_KEYS, combine)
 
 
 def board_changes(log: DataFrame) -> DataFrame:
-    """The entries of a piece of the score log that may displace those on the :func:`score_board`."""
+    """The entries of a piece of the score log that may displace those on the :func:`risk_board`."""
     return latest_entries(log_entries(log), _BOARD_KEYS)
 
 

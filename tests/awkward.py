@@ -11,8 +11,8 @@ _MONTHS = [date(year, month, 1) for year in (2023, 2024) for month in range(1, 1
 
 # Spellings, position and typical temperature of the municipalities that have a station.
 _STATIONS = [
-    (["Río Añil", "RIO ANIL", " río añil\t", "Río\xa0Añil"], ("7.0", "-73.0"), 24),
-    (["Pe\xf1a ﬁna", "PENA FINA"], ("7.0", "-73.4"), 12),
+    (["Río Añil", "RIO ANIL", " ri\u0301o an\u0303il\t", "Río\xa0Añil"], ("7.0", "-73.0"), 24),
+    (["Pe\xf1a \ufb01na", "PENA FINA"], ("7.0", "-73.4"), 12),
     (["O'Hara \\ $ {x}"], ("-16.5", "179.9"), 28),
     (["Polo"], ("89.9", "10"), -3),
     (["Zeta  Doble", "Zeta Doble"], (None, "NaN"), 19),

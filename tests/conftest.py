@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +51,13 @@ def tiny_data() -> str:
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["small_data", "awkward_data"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

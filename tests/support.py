@@ -85,7 +85,9 @@ def write_part(data_dir: Path, table: str, records: Iterable[Mapping[str, Any]]
         records = pa.Table.from_pylist(list(records), pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(records, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    # Hidden until it is whole, because a running stream may be watching the folder.
+    pq.write_table(records, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Sequence[Mapping[str, Any]] | pa.Table) -> str:

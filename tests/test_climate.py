@@ -12,7 +12,7 @@ from stormwarden.models.climate import PROFILE_COLUMNS, ClusterChoice, distinct_
 from stormwarden.operators.frames import extend, local_frame
 from stormwarden.plans import climate
 from stormwarden.sources.storage import Outputs
-from tests.support import stated, tuples
+from tests.support import assert_same_table, stated, tuples
 
 
 def distances_between(points, others):
@@ -95,16 +95,16 @@ def test_too_few_or_identical_profiles(spark, count, expected):
     assert tuples(ClusterChoice.of(profiles, DEFAULTS).to_frame(spark)) == expected
 
 
-@pytest.fixture(scope="module")
-def scaled_profiles(small_data):
-    profiles = stated("entity_profiles", small_data).to_pandas().set_index(["scope", "entity"])[list(PROFILE_COLUMNS)]
+@pytest.fixture
+def scaled_profiles(any_data):
+    profiles = stated("entity_profiles", any_data).to_pandas().set_index(["scope", "entity"])[list(PROFILE_COLUMNS)]
     return (profiles - profiles.loc["train"].mean()) / profiles.loc["train"].std(ddof=0)
 
 
-def test_every_candidate_k_is_reported_truly(spark, small_data, scaled_profiles):
+def test_every_candidate_k_is_reported_truly(spark, any_data, scaled_profiles):
     vectors = scaled_profiles.loc["train"].to_numpy()
-    found = climate.kmeans_select(spark, small_data).toArrow().to_pandas().sort_values(["k", "cluster"])
-    assert sorted(set(found.k)) == list(range(2, 11))
+    found = climate.kmeans_select(spark, any_data).toArrow().to_pandas().sort_values(["k", "cluster"])
+    assert sorted(set(found.k)) == list(range(2, min(10, len(vectors) // 2) + 1))
     assert set(found.k[found.chosen]) == {found.k[found.silhouette.idxmax()]}
     for _, rows in found.groupby("k"):
         distances = distances_between(vectors, list(rows.centroid))
@@ -113,8 +113,8 @@ def test_every_candidate_k_is_reported_truly(spark, small_data, scaled_profiles)
         np.testing.assert_allclose(rows.silhouette, silhouette_scores(vectors, distances.argmin(axis=1)).mean())
 
 
-def test_rarity_is_the_standardised_distance_to_the_nearest_centre(spark, small_data, scaled_profiles, tmp_path):
-    result = climate.cluster_rarity(spark, small_data, output_dir=str(tmp_path))
+def test_rarity_is_the_standardised_distance_to_the_nearest_centre(spark, any_data, scaled_profiles, tmp_path):
+    result = climate.cluster_rarity(spark, any_data, output_dir=str(tmp_path))
     found = result.toArrow().to_pandas().sort_values(["distance", "entity"], ascending=[False, True])
     assert list(found["rank"]) == list(range(1, len(scaled_profiles.loc["all"]) + 1))
     centres = sorted(set(map(tuple, found.centroid)))
@@ -131,7 +131,12 @@ def test_rarity_is_the_standardised_distance_to_the_nearest_centre(spark, small_
     assert tuples(attached) == tuples(result, "entity", "rarity_z")
 
 
-def test_the_estimate_for_the_climate_zones_matches_the_exact_silhouette(spark, small_data):
-    exact = stated("silhouette", small_data).to_pandas()
+def test_more_zones_than_fit_one_pass_give_the_same_rarity(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("stormwarden.models.climate.CENTRES_PER_PASS", 1)
+    assert_same_table(climate.rarity_score(spark, awkward_data), stated("rarity_score", awkward_data))
+
+
+def test_the_estimate_for_the_climate_zones_matches_the_exact_silhouette(spark, any_data):
+    exact = stated("silhouette", any_data).to_pandas()
     expected = (exact.n.sum(), len(exact), approx(exact.overall_silhouette[0]))
-    assert tuples(climate.approx_silhouette(spark, small_data)) == [expected]
+    assert tuples(climate.approx_silhouette(spark, any_data)) == [expected]

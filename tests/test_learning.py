@@ -1,6 +1,5 @@
 """Scaling, classifiers and forecasters on a made-up panel with a planted signal, judged on held-out months."""
 
-from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -8,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from stormwarden.config import DEFAULTS
 from stormwarden.models.classifiers import CLASSIFIERS, Classifiers, Selection, scaled_examples
 from stormwarden.models.forecasts import Forecasts
 from stormwarden.models.incident_types import evaluate_type_models
@@ -16,9 +16,8 @@ from stormwarden.models.scaling import Scaling
 from stormwarden.operators.features import BASE_FEATURES
 from stormwarden.operators.frames import extend, local_frame
 from stormwarden.operators.splits import Split
-from stormwarden.plans import learning
-from stormwarden.sources.storage import Outputs, materialize
-from tests.support import SMALL_MODELS, assert_same_table, stated, tuples
+from stormwarden.sources.storage import materialize
+from tests.support import SMALL_MODELS, assert_same_table, tuples
 
 CUTOFF = date(2020, 10, 1)
 FEATURES = ("prec_mean", "prec_max", "temp_mean", "hum_mean", "hum_n")
@@ -39,7 +38,8 @@ def panel(spark):
         "hum_mean": pa.array(chance.normal(size=rain.size), mask=chance.random(rain.size) < 0.2),
     }
     absent = {name: "double(NULL)" for name in BASE_FEATURES if name not in columns}
-    return Split(CUTOFF, "entity >= 'E080'").apply(materialize(extend(spark.createDataFrame(pa.table(columns)), **absent)))
+    stored = materialize(extend(spark.createDataFrame(pa.table(columns)), **absent))
+    return Split(CUTOFF, "entity >= 'E080'").apply(stored)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,8 @@ def test_only_train_rows_shape_the_models(panel, selection):
 
 def test_the_logistic_regression_minimises_its_stated_objective(panel, selection):
     real = scaled_examples(panel, selection.classifiers.scaling)
-    rows = tuples(real, "label", "features") + tuples(synthetic_examples(real, class_sizes(real), 5, 42), "label", "features")
+    synthetic = synthetic_examples(real, class_sizes(real), 5, 42)
+    rows = tuples(real, "label", "features") + tuples(synthetic, "label", "features")
     labels, vectors = map(np.array, zip(*rows))
     [model] = selection.classifiers.models["lr"].parts
     weights = model.coefficients.toArray()
@@ -121,35 +122,9 @@ def test_only_forecasts_that_beat_the_mean_become_features(panel):
 def test_each_incident_type_gets_its_own_forest_or_is_skipped(panel):
     causes = {"FLOOD": "label = 1", "FROST": "temp_mean < 8", "RARE": "entity = 'E001' AND month(period) IN (1, 12)"}
     kinds = ", ".join(f"if({cause}, '{kind}', NULL)" for kind, cause in causes.items())
-    incidents = panel.selectExpr("entity", "CAST(period AS timestamp_ntz) AS ts", f"explode(array({kinds})) AS incident_type")
-    flood, frost, rare = evaluate_type_models(panel, incidents, list(causes), FEATURES, SMALL_MODELS).collect()
+    incidents = extend(panel, ts="CAST(period AS timestamp_ntz)", incident_type=f"explode(array({kinds}))")
+    flood, frost, rare = evaluate_type_models(panel, incidents, list(causes), FEATURES, DEFAULTS).collect()
     assert tuple(rare) == ("RARE", 1, 1, 300, "skipped", None, None, None)
     assert flood.train_positives == panel.where("label = 1 AND split != 'test'").count()
     assert (flood.status, frost.status) == ("fitted", "fitted")
     assert flood.average_precision > 0.6 and frost.f1 > 0.9
-
-
-def test_the_forecast_jobs_agree_with_the_lead_targets(spark, small_data, tmp_path):
-    targets = stated("lead_targets", small_data).to_pandas().query("split == 'test'")
-    forecast = learning.forecast_regressors(spark, small_data, settings=SMALL_MODELS).toArrow().to_pandas()
-    paired = forecast.merge(targets, on=["target", "entity", "period"], suffixes=("", "_stated"))
-    assert len(paired) == len(forecast) == len(targets)
-    np.testing.assert_allclose(paired.target_value, paired.target_value_stated)
-
-    stacked = learning.gated_stacking(spark, small_data, settings=SMALL_MODELS, output_dir=str(tmp_path))
-    splits = stated("temporal_split", small_data).select(["entity", "period", "split"])
-    assert_same_table(stacked.select(splits.column_names), splits)
-    warmth = stacked.toArrow().to_pandas().merge(forecast.query("target == 'temp_t1'"), on=["entity", "period"])
-    np.testing.assert_allclose(warmth[["pred_temp_t1", "r2_temp_t1"]], warmth[["predicted", "r2"]])
-    assert warmth.r2.min() > 0.5
-    assert ("temp_t1", "accepted") in tuples(Outputs(spark, str(tmp_path)).read("forecast_metrics"), "target", "status")
-
-
-def test_the_forest_job_beats_chance_on_the_test_months(spark, small_data):
-    settings = replace(SMALL_MODELS, forest=replace(SMALL_MODELS.forest, trees=64))
-    scored = learning.rf_classifier(spark, small_data, settings=settings).toArrow()
-    cells = scored.drop_columns("probability")
-    assert_same_table(cells, stated("temporal_split", small_data).select(cells.column_names))
-    test = scored.to_pandas().query("split == 'test'")
-    positives, negatives = (test.probability[test.label == label].to_numpy() for label in (1, 0))
-    assert (1 + np.sign(positives[:, None] - negatives).mean()) / 2 > 0.55

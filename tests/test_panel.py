@@ -31,7 +31,7 @@ def along(frame, expression):
 
 
 def test_a_minimal_panel(spark, tmp_path):
-    incidents = [("A", "2020-03-10"), ("A", "2020-07-05"), ("B", "2020-11-20"), ("B", "2020-11-21"), ("B", "2019-01-01")]
+    incidents = zip("AABBB", ["2020-03-10", "2020-07-05", "2020-11-20", "2020-11-21", "2019-01-01"])
     data = write_tables(
         tmp_path / "data",
         temperature_readings=[reading(name, str(month(m)), x) for name, m, x in product("AB", range(1, 13), (18, 26))],
@@ -52,9 +52,10 @@ def test_a_minimal_panel(spark, tmp_path):
 
 
 def test_the_region_fills_one_column_at_a_time(spark, tmp_path):
+    measured = [("ONCE", 10), ("TWICE", 20), ("TWICE", 30)]
     data = write_tables(
         tmp_path,
-        temperature_readings=[reading(name, "2020-01-09", x) for name, x in [("ONCE", 10), ("TWICE", 20), ("TWICE", 30)]],
+        temperature_readings=[reading(name, "2020-01-09", value) for name, value in measured],
         incident_reports=reports({"municipality": "No station", "occurred_at": "unknown"}),
     )
     found = tuples(Study.open(spark, data).weather_panel, "entity", "temp_mean", "temp_std", "temp_max", "temp_n")

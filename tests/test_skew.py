@@ -12,7 +12,6 @@ from stormwarden.operators import distributions, joins
 from stormwarden.operators.frames import local_frame
 from stormwarden.operators.ordering import ranked, running_totals, top_rows
 from stormwarden.plans.catalog import JOBS
-from tests.awkward import write_awkward_tables
 from tests.support import assert_same_table, stated, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -37,7 +36,7 @@ def test_running_totals_cross_partitions(spark):
 
 
 def test_ranks_follow_code_points_and_put_nulls_last(spark):
-    rows = [(1.0, "Z"), (1.0, "a"), (1.0, "￿"), (1.0, "\U00010000"), (0.5, "A"), (None, "A")]
+    rows = [(1.0, "Z"), (1.0, "a"), (1.0, "\uffff"), (1.0, "\U00010000"), (0.5, "A"), (None, "A")]
     frame, order = local_frame(spark, rows[::-1], "score double, name string"), ["score DESC", "name"]
     expected = [(rank, *row) for rank, row in enumerate(rows, start=1)]
     assert tuples(ranked(frame, [], order), "rank", "score", "name") == expected
@@ -78,6 +77,5 @@ def test_tiles_pair_all_rows_of_a_key_once_and_stay_small(spark):
 
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("job", ["zscore_anomalies", "box_stats", "alert_dashboard", "stream_anomaly_flags"])
-def test_jobs_give_the_same_rows_when_no_lookup_fits_a_broadcast(spark, tmp_path, job):
-    data = write_awkward_tables(tmp_path)
-    assert_same_table(JOBS[job](spark, data), stated(job, data))
+def test_jobs_give_the_same_rows_when_no_lookup_fits_a_broadcast(spark, awkward_data, job):
+    assert_same_table(JOBS[job](spark, awkward_data), stated(job, awkward_data))

@@ -28,7 +28,7 @@ def test_times(spark):
 
 
 def test_numbers(spark):
-    expected = {"22.5": 22.5, " -3\n": -3.0, "+.5": 0.5, "1.": 1.0, "2E2": 200.0, " 1e-2\xa0": 0.01}
+    expected = {"22.5": 22.5, " -3\n": -3.0, "+.5": 0.5, "1.": 1.0, "2E2": 200.0, "\u20031e-2\xa0": 0.01}
     expected |= dict.fromkeys([None, "", ".", "NaN", "Infinity", "-1e999", "N/D", "21,5", "3d", "3f", "0x1p3", "1 2"])
     assert applied(spark, parse_number, expected) == expected
 
@@ -38,11 +38,11 @@ def test_entity_keys(spark):
         "Bogotá": "BOGOTA",
         "BUCARAMANGA": "BUCARAMANGA",
         "Río Negro": "RIO NEGRO",
-        "\tpeña\xa0ﬁna ": "PENA FINA",
+        "\tpen\u0303a\xa0\ufb01na ": "PENA FINA",
         "San  Gil": "SAN  GIL",
         "Łódź straße": "ŁODZ STRASSE",
         "null": "NULL",
-        " ́\xa0": None,
+        " \u0301\xa0": None,
         None: None,
     }
     assert applied(spark, entity_key, expected) == expected
