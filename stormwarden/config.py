@@ -49,6 +49,7 @@ class Splitting:
     ``validation_order`` is ``"entity"`` to hold out the last municipalities by name, or ``"period"`` to hold out
     the latest training months. ``purge_targets`` drops forecast examples whose target lies in the test months.
     ``leak_free`` learns z-scores, percentile ranks and climate profiles from the training months alone.
+    ``choose_on`` is the split whose F1 decides between the classifiers: ``"test"`` or ``"validation"``.
     """
 
     train_ratio: float = 0.8
@@ -56,12 +57,15 @@ class Splitting:
     validation_order: str = "entity"
     purge_targets: bool = False
     leak_free: bool = False
+    choose_on: str = "test"
 
     def __post_init__(self) -> None:
         if not (0 < self.train_ratio < 1 and 0 < self.validation_ratio < 1):
             raise ValueError("train_ratio and validation_ratio must lie strictly between 0 and 1")
         if self.validation_order not in ("entity", "period"):
             raise ValueError("validation_order must be 'entity' or 'period'")
+        if self.choose_on not in ("test", "validation"):
+            raise ValueError("choose_on must be 'test' or 'validation'")
 
 
 @dataclass(frozen=True)

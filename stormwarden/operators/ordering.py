@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormwarden.operators.frames import aggregate, extend
+from stormwarden.operators.joins import Lookup
 from stormwarden.sources.storage import materialize
 
 
@@ -36,7 +37,9 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], **
         *(f"sum({name}) OVER ({group} UNBOUNDED FOLLOWING) AS {name}_total" for name in amounts),
     )
     within = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return sliced.join(offsets, ["_group", "_slice"]).selectExpr(
+    # One slice per task; hashing the slices would leave some tasks idle and give others several.
+    regrouped = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    return Lookup(offsets, ["_group", "_slice"]).attach(regrouped, "inner").selectExpr(
         *frame.columns,
         *(f"_before_{name} + sum({sql}) OVER ({within}) AS {name}" for name, sql in amounts.items()),
         *(f"{name}_total" for name in amounts),

@@ -1,5 +1,6 @@
 """Scaling, classifiers and forecasters on a made-up panel with a planted signal, judged on held-out months."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from stormwarden.config import DEFAULTS
+from stormwarden.config import DEFAULTS, Splitting
 from stormwarden.models.classifiers import CLASSIFIERS, Classifiers, Selection, scaled_examples
 from stormwarden.models.forecasts import Forecasts
 from stormwarden.models.incident_types import evaluate_type_models
@@ -15,6 +16,7 @@ from stormwarden.models.oversampling import class_sizes, synthetic_examples
 from stormwarden.models.scaling import Scaling
 from stormwarden.operators.features import BASE_FEATURES
 from stormwarden.operators.frames import extend, local_frame
+from stormwarden.operators.metrics import best_outcomes, threshold_sweep
 from stormwarden.operators.splits import Split
 from stormwarden.sources.storage import materialize
 from tests.support import SMALL_MODELS, assert_same_table, tuples
@@ -80,6 +82,14 @@ def test_thresholds_come_from_validation_and_counts_from_test(selection):
         assert (row.n_test, row.f1) == (len(splits["test"]), approx(f1(splits["test"], row.threshold)))
 
 
+def test_the_winner_can_be_chosen_without_looking_at_the_test_months(panel, selection):
+    sweep = threshold_sweep(selection.scores.where("split = 'validation'"), ["model_name"])
+    validation_f1 = dict(tuples(best_outcomes(sweep, ["model_name"]), "model_name", "f1"))
+    upside_down = extend(panel, label="if(split = 'test', 1 - label, label)")
+    settings = replace(SMALL_MODELS, splitting=Splitting(choose_on="validation"))
+    assert Selection.fit(upside_down, FEATURES, settings).winner == max(CLASSIFIERS, key=validation_f1.get)
+
+
 def test_only_train_rows_shape_the_models(panel, selection):
     spoiled = extend(panel, label="if(split = 'train', label, 1 - label)", hum_mean="if(split = 'train', hum_mean, 99)")
     refitted = Classifiers.fit(spoiled.repartition(3), FEATURES, SMALL_MODELS)

@@ -67,7 +67,7 @@ def test_the_run_publishes_every_report(run):
         "type_metrics": 5,
         "posterior_metrics": 1,
         "posterior_f1_sweep": 200,
-        "model_comparison": 4,
+        "model_summary": 4,
         "transitions": 9,
         "top_alerts": 20,
         "level_counts": 4,
