@@ -22,7 +22,10 @@ def _settings(path: str) -> Settings:
 
 
 def _month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month such as 2024-11") from error
 
 
 # How each keyword argument that a job may have is given on the command line.
@@ -30,7 +33,6 @@ _OPTIONS = {
     "settings": {"type": _settings, "metavar": "FILE", "help": "TOML file with the settings to change"},
     "period": {"type": _month, "metavar": "YYYY-MM", "help": "the month to score"},
     "since": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the first publication day that is new"},
-    "files_per_batch": {"type": int, "metavar": "N", "help": "the most input files that one batch takes"},
 }
 
 

@@ -138,12 +138,13 @@ class Alerting:
 class Streaming:
     """The pace of the streams.
 
-    ``files_per_batch`` limits how many input files one batch takes. Without an ``interval`` a stream takes in what
-    has arrived and ends; with one, such as ``"5 minutes"``, it looks for new files that often until it is stopped.
+    ``files_per_batch`` limits how many input files one batch takes; 0 sets no limit. Without an ``interval`` a
+    stream takes in what has arrived and ends. With one, such as ``"5 minutes"``, it looks for new files that often
+    until it is stopped.
     """
 
-    files_per_batch: int | None = None
-    interval: str | None = None
+    files_per_batch: int = 0
+    interval: str = ""
 
 
 @dataclass(frozen=True)
@@ -167,25 +168,29 @@ class Settings:
     smote_neighbours: int = 5
     seed: int = 42
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """The defaults with the given values laid over them. An unknown name or a wrong type is an error."""
+        return _overridden("settings", cls(), values)
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
-        """The defaults with the values of a TOML document laid over them. Unknown names are an error."""
-        return _overridden(cls(), tomllib.loads(text))
-
-
-def _overridden(section: Any, values: Any) -> Any:
-    if not isinstance(values, Mapping):
-        raise ValueError(f"the settings of {type(section).__name__} must be given as a table")
-    unknown = values.keys() - {field.name for field in fields(section)}
-    if unknown:
-        raise ValueError(f"unknown settings in {type(section).__name__}: {', '.join(sorted(unknown))}")
-    changes = {}
-    for name, value in values.items():
-        if is_dataclass(getattr(section, name)):
-            changes[name] = _overridden(getattr(section, name), value)
-        else:
-            changes[name] = tuple(value) if isinstance(value, list) else value
-    return replace(section, **changes)
+        """:meth:`from_mapping` for a TOML document."""
+        return cls.from_mapping(tomllib.loads(text))
+
+
+def _overridden(name: str, default: Any, value: Any) -> Any:
+    if is_dataclass(default) and isinstance(value, Mapping):
+        unknown = value.keys() - {field.name for field in fields(default)}
+        if unknown:
+            raise ValueError(f"{name} has no {' or '.join(sorted(unknown))}")
+        changes = {key: _overridden(f"{name}.{key}", getattr(default, key), item) for key, item in value.items()}
+        return replace(default, **changes)
+    if isinstance(default, tuple) and isinstance(value, (list, tuple)):
+        return tuple(_overridden(name, default[0], item) for item in value)
+    if type(value) is type(default) or (type(value), type(default)) == (int, float):
+        return type(default)(value)
+    raise ValueError(f"{name} should look like {default!r}, not {value!r}")
 
 
 DEFAULTS = Settings()

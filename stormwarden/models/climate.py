@@ -17,6 +17,7 @@ from stormwarden.models.kmeans import Clusters, KMeansSearch
 from stormwarden.models.scaling import Scaling
 from stormwarden.models.silhouette import estimated_silhouettes
 from stormwarden.operators.frames import aggregate, extend, local_frame
+from stormwarden.parallel import task_count
 from stormwarden.sources.storage import materialize
 
 # The columns of a profile, and the columns of a climate zone that stand for them.
@@ -27,6 +28,9 @@ RARITY_FEATURES = ("cluster", "distance", "rarity_z")
 
 _FEWEST_PROFILES = 4
 
+# Each point is compared with thousands of centres and representatives.
+_TASK_POINTS = {"fewest": 1_000, "most": 200_000}
+
 # Centres are written into the query, so one pass over the profiles compares them with at most this many.
 CENTRES_PER_PASS = 1000
 
@@ -46,7 +50,9 @@ def climate_profiles(panel: DataFrame, cutoff: date | None) -> DataFrame:
 
 def distinct_points(profiles: DataFrame, *carried: str) -> DataFrame:
     """One stored point per distinct ``vector``, with the number of entities that share it as its ``weight``."""
-    return materialize(aggregate(profiles, ["vector", *carried], id="min(entity)", weight="count(*)"))
+    count = profiles.selectExpr("approx_count_distinct(vector)").first()[0]
+    points = aggregate(profiles, ["vector", *carried], id="min(entity)", weight="count(*)")
+    return materialize(points.repartition(task_count(profiles.sparkSession, count, **_TASK_POINTS), "id"))
 
 
 def rarity(profiles: DataFrame, centres: Iterable[tuple[int, Point]]) -> DataFrame:

@@ -11,6 +11,7 @@ from stormwarden.operators.cleaning import USABLE, type_readings, with_entity
 from stormwarden.operators.frames import aggregate, complete, extend, local_frame, stack
 from stormwarden.operators.ordering import running_totals, top_rows
 from stormwarden.operators.weather import widen
+from stormwarden.sources.storage import materialize
 
 _MEANS = tuple(f"{variable}_mean" for variable in VARIABLES)
 
@@ -63,11 +64,10 @@ def with_incident_counts(months: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def aligned_series(regional: DataFrame, incidents: DataFrame) -> DataFrame:
     """Regional means and incident counts of the months in which every measured variable, two or more, has readings."""
-    # The window holds one row per calendar month.
-    measured = " + ".join(f"int(count({mean}) OVER () > 0)" for mean in _MEANS)
-    months = extend(widen(regional, ["period"], present="count(*)"), measured=measured)
-    aligned = months.where("present = measured AND measured >= 2").select("period", *_MEANS)
-    return with_incident_counts(aligned, incidents)
+    regional = materialize(regional)
+    measured = regional.select("variable").distinct().count()
+    aligned = widen(regional, ["period"], present="count(*)").where(f"present = {measured} AND present >= 2")
+    return with_incident_counts(aligned.select("period", *_MEANS), incidents)
 
 
 def correlations(frame: DataFrame, series: Sequence[str] = (*_MEANS, "n_incidents")) -> DataFrame:

@@ -22,7 +22,8 @@ _LABEL_LAGS = (1, 2)
 RANK_DECIMALS = 9
 
 _HISTORY = "PARTITION BY entity ORDER BY period"
-_WHOLE_HISTORY = f"{_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_WHOLE_HISTORY = f"{_HISTORY} {_ALL_ROWS}"
 
 
 def _baseline(variable: str, before: date | None) -> str:
@@ -62,7 +63,7 @@ def percentile_rank(variable: str, before: date | None = None) -> str:
     """
     baseline = _baseline(variable, before)
     rising = f"PARTITION BY entity ORDER BY round({variable}_mean, {RANK_DECIMALS}) NULLS LAST"
-    up_to, size = f"count({baseline}) OVER ({rising})", baseline_size(variable, before)
+    up_to, size = f"count({baseline}) OVER ({rising})", f"count({baseline}) OVER ({rising} {_ALL_ROWS})"
     if before is None:
         share = f"try_divide(rank() OVER ({rising}) + {up_to}, 2 * {size})"
     else:
@@ -108,7 +109,11 @@ def with_features(
 
     With ``baseline_before``, z-scores and percentile ranks learn nothing from that month or later ones.
     """
-    return extend(panel, **_derived_features(wet_months, baseline_before))
+    derived = _derived_features(wet_months, baseline_before)
+    # Each rank needs a sort of its own, so the ranks come first, while the rows are still narrow.
+    ranked = extend(panel, **{name: sql for name, sql in derived.items() if name.endswith("_pct")})
+    others = (name if name.endswith("_pct") else f"{sql} AS {name}" for name, sql in derived.items())
+    return ranked.selectExpr(*panel.columns, *others)
 
 
 def by_variable(frame: DataFrame, keys: Sequence[str], *suffixes: str) -> DataFrame:

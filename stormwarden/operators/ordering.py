@@ -38,7 +38,7 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], **
     )
     within = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     # One slice per task; hashing the slices would leave some tasks idle and give others several.
-    regrouped = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    regrouped = sliced.repartitionById(len(sliced.inputFiles()) + 1, "_slice")
     return Lookup(offsets, ["_group", "_slice"]).attach(regrouped, "inner").selectExpr(
         *frame.columns,
         *(f"_before_{name} + sum({sql}) OVER ({within}) AS {name}" for name, sql in amounts.items()),
@@ -53,5 +53,7 @@ def ranked(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
 
 def top_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first rows in the given order, with their ``rank``. Each task forwards only its own first rows."""
-    first = frame.orderBy(*_sort_columns(order)).limit(count)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS rank", "*")
+    # The limit leaves its few rows in one partition, so they are numbered where they are.
+    first = extend(frame.orderBy(*_sort_columns(order)).limit(count), _only="spark_partition_id()")
+    rank = f"row_number() OVER (PARTITION BY _only ORDER BY {', '.join(order)}) AS rank"
+    return first.selectExpr(rank, *frame.columns)

@@ -17,9 +17,11 @@ from stormwarden.functions.sql import literal, month_of
 from stormwarden.operators.frames import aggregate, extend, local_frame, stack
 from stormwarden.operators.moments import STATISTICS
 from stormwarden.operators.weather import WEATHER_COLUMNS, local_statistics, regional_statistics, widen
+from stormwarden.parallel import task_count
 
 CELL = ("entity", "period")
 
+_TASK_CELLS = {"fewest": 10_000, "most": 500_000}
 _FILLED_COLUMNS = tuple(f"{variable}_{name}" for variable in VARIABLES for name in STATISTICS)
 
 
@@ -63,9 +65,19 @@ class Calendar:
         )
 
 
+def _names(monthly: DataFrame, incidents: DataFrame) -> DataFrame:
+    return stack([monthly.select("entity"), incidents.select("entity")]).dropna()
+
+
 def panel_entities(monthly: DataFrame, incidents: DataFrame) -> DataFrame:
     """Every municipality with a reading or a report."""
-    return stack([monthly.select("entity"), incidents.select("entity")]).dropna().distinct()
+    return _names(monthly, incidents).distinct()
+
+
+def _grid_tasks(monthly: DataFrame, incidents: DataFrame, periods: list[date]) -> int:
+    """Tasks by the size of the dense grid, which may be many times that of the cells it is made from."""
+    entities = _names(monthly, incidents).selectExpr("approx_count_distinct(entity)").first()[0]
+    return task_count(monthly.sparkSession, entities * len(periods), **_TASK_CELLS)
 
 
 def incident_cells(incidents: DataFrame, **extra: str) -> DataFrame:
@@ -97,12 +109,14 @@ def _labelled(grid: DataFrame, *columns: str) -> DataFrame:
 def label_grid(monthly: DataFrame, incidents: DataFrame, periods: list[date]) -> DataFrame:
     """The panel without weather: ``n_incidents`` and the 0/1 ``label`` of every cell."""
     measured = monthly.select("entity").dropna().distinct()
-    return _labelled(densify(stack([incident_cells(incidents), measured]), periods))
+    cells = stack([incident_cells(incidents), measured])
+    return _labelled(densify(cells.repartition(_grid_tasks(monthly, incidents, periods), "entity"), periods))
 
 
 def weather_panel(monthly: DataFrame, incidents: DataFrame, calendar: Calendar) -> DataFrame:
     """The labelled panel with each cell's own weather, or the region's where it has none."""
-    facts = stack([local_statistics(monthly), incident_cells(incidents)]).repartition("entity")
+    tasks = _grid_tasks(monthly, incidents, calendar.periods)
+    facts = stack([local_statistics(monthly), incident_cells(incidents)]).repartition(tasks, "entity")
     cells = widen(facts, CELL, n_incidents="sum(n_incidents)")
     return calendar.fill(_labelled(densify(cells, calendar.periods), *WEATHER_COLUMNS))
 

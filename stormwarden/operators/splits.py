@@ -42,13 +42,12 @@ class Split:
         )
 
 
-def find_split(entities: DataFrame, periods: Sequence[date], splitting: Splitting) -> Split:
+def find_split(entities: DataFrame, periods: Sequence[date], cutoff: date | None, splitting: Splitting) -> Split:
     """Split the full grid of the distinct entities and sorted periods.
 
     The validation rows are the last ones before the cutoff, at least one. As every entity has the same months, the
     position of the first of them gives a month and the rank of an entity, and only the names have to be ranked.
     """
-    cutoff = cutoff_period(periods, splitting)
     earlier = [period for period in periods if period < cutoff]
     if not earlier:
         return Split(cutoff)

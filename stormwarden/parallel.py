@@ -1,5 +1,6 @@
-"""Submitting independent Spark actions at the same time."""
+"""Keeping the cluster busy: how many tasks a step gets, and submitting independent actions at the same time."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -12,6 +13,14 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
+def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """Tasks for a step that is far more work than its input bytes suggest, which is all that Spark goes by.
+
+    A task gets about ``fewest`` rows until every core has one, and never more than ``most``.
+    """
+    return max(2, min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest)), math.ceil(rows / most))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side, so that one keeps the cluster busy while another plans or commits.
 

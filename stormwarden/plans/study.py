@@ -37,12 +37,13 @@ class Study:
     """One set of raw readings and incident reports, and what follows from them up to the model rows.
 
     The readings are by far the largest input. They are scanned once, into ``monthly``; the panel and the models
-    work from that stored table.
+    work from that stored table. ``fixed_cutoff`` keeps the first test month where an earlier study had it.
     """
 
     readings: DataFrame
     reports: DataFrame
     settings: Settings = DEFAULTS
+    fixed_cutoff: date | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Study:
@@ -77,7 +78,7 @@ class Study:
     @cached_property
     def cutoff(self) -> date | None:
         """The first test month."""
-        return cutoff_period(self.calendar.model_periods, self.settings.splitting)
+        return self.fixed_cutoff or cutoff_period(self.calendar.model_periods, self.settings.splitting)
 
     @property
     def history_end(self) -> date:
@@ -88,7 +89,7 @@ class Study:
     def split(self) -> Split:
         """The division of the model rows into train, validation and test."""
         entities = panel.panel_entities(self.monthly, self.incidents)
-        return find_split(entities, self.calendar.model_periods, self.settings.splitting)
+        return find_split(entities, self.calendar.model_periods, self.cutoff, self.settings.splitting)
 
     @cached_property
     def weather_panel(self) -> DataFrame:

@@ -83,16 +83,16 @@ def test_the_kept_model_scores_the_same_without_fitting(spark, run, tiny_data):
     accepted = tuples(outputs.read("forecast_metrics").where("status = 'accepted'"), "target")
     features = AlertModel.load(spark, f"{outputs.folder}/alert_model").scaling.features
     assert set(features) == {*BASE_FEATURES, *RARITY_FEATURES, *(f"pred_{target}" for (target,) in accepted)}
-    assert_same_table(warning.score_month(spark, tiny_data, output_dir=outputs.folder), dashboard.drop("rank"))
+    assert_same_table(warning.score_month(spark, tiny_data, output_dir=outputs.folder), dashboard)
 
 
 def test_a_snapshot_uses_the_cut_points_of_the_winners_history(spark, tiny_data, tmp_path):
     snapshot = warning.snapshot_inference(spark, tiny_data, settings=SMALL_MODELS, output_dir=str(tmp_path)).toArrow()
-    model, study = AlertModel.load(spark, f"{tmp_path}/alert_model"), Study.open(spark, tiny_data)
-    assert model.scaling.features == BASE_FEATURES
+    model, study = AlertModel.load(spark, f"{tmp_path}/snapshot_model"), Study.open(spark, tiny_data)
+    assert (model.scaling.features, model.settings, model.cutoff) == (BASE_FEATURES, SMALL_MODELS, study.cutoff)
     assert len(snapshot) == len(stated("entity_overlap", tiny_data))
-    assert_same_table(model.score(study.model_rows, study.cutoff, SMALL_MODELS.alerting).drop("level"), snapshot)
-    assert model.score(study.model_rows, date(1999, 1, 1), SMALL_MODELS.alerting).isEmpty()
+    assert_same_table(model.score(study.model_rows, study.cutoff).drop("level"), snapshot)
+    assert model.score(study.model_rows, date(1999, 1, 1)).isEmpty()
 
     history = model.classifier.apply(study.model_rows.where("split != 'test'"), model.scaling.vector(), "p")
     first = snapshot.to_pylist()[0]
@@ -104,7 +104,10 @@ def test_settings_are_laid_over_the_defaults():
     assert (settings.seed, settings.forest, settings.extraction.authorities) == (7, Forest(9, 10, 5), ("X",))
 
 
-@pytest.mark.parametrize("text", ["sede = 7", "[splitting]\ntrain_ratio = 1.0", "[alerting]\nred = 0.1", "forest = 3"])
+@pytest.mark.parametrize(
+    "text",
+    ["sede = 7", "seed = 0.5", "wet_months = ['May']", "forest = 3", "splitting.train_ratio = 1", "alerting.red = 0.1"],
+)
 def test_wrong_settings_are_refused(text):
     with pytest.raises(ValueError):
         Settings.from_toml(text)
