@@ -1,8 +1,9 @@
 """Keeping the cluster busy: how many tasks a step gets, and submitting independent actions at the same time."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from functools import partial
 from typing import Any, TypeVar
 
@@ -24,11 +25,24 @@ def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side, so that one keeps the cluster busy while another plans or commits.
 
-    Their jobs inherit the caller's job group and scheduler pool. Results come back in the order given.
+    Their jobs inherit the caller's job group and scheduler pool. Results come back in the order given. If one
+    action fails, the jobs of the others are cancelled and its error is raised.
     """
+    context, tag = spark.sparkContext, f"stormwarden-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
+        try:
+            for finished in as_completed(running):
+                finished.result()
+        finally:
+            while wait(running, timeout=0.1).not_done:
+                context.cancelJobsWithTag(tag)
+    return [future.result() for future in running]
 
 
 def for_each(spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]) -> dict[Key, Result]:

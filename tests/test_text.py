@@ -1,4 +1,4 @@
-"""The rules that turn raw text into times, numbers, categories and keys."""
+"""The rules that turn raw text into times, numbers, categories and keys. The broken texts are made up."""
 
 import sys
 import unicodedata
