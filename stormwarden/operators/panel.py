@@ -21,7 +21,9 @@ from stormwarden.parallel import task_count
 
 CELL = ("entity", "period")
 
+# Rows of the dense grid per task; each is sorted four times to get its features.
 _TASK_CELLS = {"fewest": 10_000, "most": 500_000}
+
 _FILLED_COLUMNS = tuple(f"{variable}_{name}" for variable in VARIABLES for name in STATISTICS)
 
 

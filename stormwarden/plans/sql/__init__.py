@@ -1,7 +1,8 @@
 """What each job returns, stated a second time in plain DuckDB SQL so that the tests can compare the two.
 
 The statements are written for clarity, not for scale. They read the input tables by name and may read one another
-by file name. :func:`statement` joins a file and those it reads into one query, and spells out the text rules below.
+by file name. :func:`statement` joins a file and those it reads into one query, and spells out the text rules below,
+which the files call as ``as_time(column)``, ``as_entity(column)`` and so on.
 """
 
 import re

@@ -37,12 +37,15 @@ class KeyedTable:
         """The current rows, each with the name of the ``delivery`` that last wrote it."""
         return self._newest(self._versions(self._live_editions()))
 
+    def has(self, delivery: str) -> bool:
+        """Whether the delivery has been merged in."""
+        return any(editions(self.spark, self.folder, {f"{kind}-{delivery}" for kind in (_WHOLE, _CHANGES)}))
+
     def upsert(self, changes: DataFrame, delivery: str) -> bool:
         """Merge in the changes, unless this delivery is in the table already. Returns whether they were merged."""
         if not re.fullmatch(r"[\w.-]+", delivery):
             raise ValueError(f"a delivery's name may hold only letters, digits, '_', '.' and '-', not {delivery!r}")
-        tags = {f"{kind}-{delivery}" for kind in (_WHOLE, _CHANGES)}
-        if any(editions(self.spark, self.folder, tags)):
+        if self.has(delivery):
             return False
         live = self._live_editions()
         versions = self._versions(live)

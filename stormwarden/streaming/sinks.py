@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stormwarden.config import Streaming
+from stormwarden.sources.storage import is_folder
 from stormwarden.streaming.keyed_table import KeyedTable
 
+_PROGRESS = "progress"
+
 
 def _start(writer: DataStreamWriter, folder: str, pace: Streaming) -> StreamingQuery:
     paced = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", f"{folder}/progress").start()
+    return paced.option("checkpointLocation", f"{folder}/{_PROGRESS}").start()
 
 
 def append_stream(stream: DataFrame, folder: str, pace: Streaming, partition_by: Sequence[str] = ()) -> StreamingQuery:
@@ -36,6 +39,9 @@ def upsert_stream(
 
     Spark reads every column of the stream for a batch, so pass only those that the summary needs.
     """
+    if table.has("batch-0") and not is_folder(table.spark, f"{table.folder}/{_PROGRESS}"):
+        # The stream would count its batches from 0 again, and new ones would be taken for repeats.
+        raise FileNotFoundError(f"{table.folder} has lost its '{_PROGRESS}' folder; start anew in another folder")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(summarize(batch), f"batch-{batch_id}")

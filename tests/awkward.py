@@ -59,7 +59,8 @@ def _readings(variable: str, chance: random.Random) -> list[dict]:
     rows += rows[:5]
     rows += [reading("Solo Basura", text, 5) for text in _BAD_TIMES]
     rows += [reading("Solo Basura", "2023-03-05", text) for text in _BAD_NUMBERS]
-    # A month that only a reading without a municipality knows of, and a midnight that summer time skips.
+    # A mistyped but real year, a month known only without a municipality, and a midnight that summer time skips.
+    rows.append(reading("Polo", "0023-03-05", 2))
     return [*rows, reading(None, "2019-12-31T23:59:59", "+.5E1"), reading("Polo", "2024-09-08T00:30:00", "1.")]
 
 

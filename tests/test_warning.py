@@ -1,6 +1,8 @@
 """The whole run, the model that it keeps, and the command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from stormwarden.models.alert_model import AlertModel
 from stormwarden.models.climate import RARITY_FEATURES
 from stormwarden.operators.features import BASE_FEATURES
 from stormwarden.plans import warning
+from stormwarden.plans.catalog import JOBS
 from stormwarden.plans.study import Study
 from stormwarden.sources.storage import Outputs
 from stormwarden.sources.tables import READING_TABLES
@@ -113,6 +116,11 @@ def test_wrong_settings_are_refused(text):
         Settings.from_toml(text)
 
 
+def test_the_list_of_jobs_is_complete():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert listed == list(JOBS)
+
+
 def test_the_command_line_runs_a_job_with_a_settings_file(spark, tiny_data, tmp_path, capsys):
     (tmp_path / "strict.toml").write_text("anomaly_z = 1000.0")
     main(["anomaly_rate", "--data", tiny_data, "--output", str(tmp_path), "--settings", str(tmp_path / "strict.toml")])
