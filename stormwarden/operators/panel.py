@@ -76,10 +76,14 @@ def panel_entities(monthly: DataFrame, incidents: DataFrame) -> DataFrame:
     return _names(monthly, incidents).distinct()
 
 
-def _grid_tasks(monthly: DataFrame, incidents: DataFrame, periods: list[date]) -> int:
-    """Tasks by the size of the dense grid, which may be many times that of the cells it is made from."""
-    entities = _names(monthly, incidents).selectExpr("approx_count_distinct(entity)").first()[0]
-    return task_count(monthly.sparkSession, entities * len(periods), **_TASK_CELLS)
+def estimate_entities(monthly: DataFrame, incidents: DataFrame) -> int:
+    """About how many :func:`panel_entities` there are. The builders of the panel size their tasks by this."""
+    return _names(monthly, incidents).selectExpr("approx_count_distinct(entity)").first()[0]
+
+
+def _by_entity(cells: DataFrame, entities: int, periods: list[date]) -> DataFrame:
+    """Partition for the size of the dense grid, which may be many times that of the cells it is made from."""
+    return cells.repartition(task_count(cells.sparkSession, entities * len(periods), **_TASK_CELLS), "entity")
 
 
 def incident_cells(incidents: DataFrame, **extra: str) -> DataFrame:
@@ -108,17 +112,16 @@ def _labelled(grid: DataFrame, *columns: str) -> DataFrame:
     return grid.selectExpr(*CELL, f"{count} AS n_incidents", f"int({count} > 0) AS label", *columns)
 
 
-def label_grid(monthly: DataFrame, incidents: DataFrame, periods: list[date]) -> DataFrame:
+def label_grid(monthly: DataFrame, incidents: DataFrame, periods: list[date], entities: int) -> DataFrame:
     """The panel without weather: ``n_incidents`` and the 0/1 ``label`` of every cell."""
     measured = monthly.select("entity").dropna().distinct()
     cells = stack([incident_cells(incidents), measured])
-    return _labelled(densify(cells.repartition(_grid_tasks(monthly, incidents, periods), "entity"), periods))
+    return _labelled(densify(_by_entity(cells, entities, periods), periods))
 
 
-def weather_panel(monthly: DataFrame, incidents: DataFrame, calendar: Calendar) -> DataFrame:
+def weather_panel(monthly: DataFrame, incidents: DataFrame, calendar: Calendar, entities: int) -> DataFrame:
     """The labelled panel with each cell's own weather, or the region's where it has none."""
-    tasks = _grid_tasks(monthly, incidents, calendar.periods)
-    facts = stack([local_statistics(monthly), incident_cells(incidents)]).repartition(tasks, "entity")
+    facts = _by_entity(stack([local_statistics(monthly), incident_cells(incidents)]), entities, calendar.periods)
     cells = widen(facts, CELL, n_incidents="sum(n_incidents)")
     return calendar.fill(_labelled(densify(cells, calendar.periods), *WEATHER_COLUMNS))
 

@@ -19,8 +19,7 @@ _WETTEST_ENTITIES = 20
 
 def label_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality in every observed month, labelled 1 where it had an incident. Fails without such months."""
-    study = Study.open(spark, data_dir)
-    return panel.label_grid(study.monthly, study.incidents, study.calendar.periods)
+    return Study.open(spark, data_dir).label_grid
 
 
 def fallback_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def leak_free_zscore(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def _split_labels(study: Study) -> DataFrame:
-    grid = panel.label_grid(study.monthly, study.incidents, study.calendar.periods)
+    grid = study.label_grid
     modelled = grid.where(f"array_contains(CAST({literal(study.calendar.model_periods)} AS array<date>), period)")
     return study.split.apply(modelled).select(*CELL, "label", "split")
 

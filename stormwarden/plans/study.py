@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,10 +91,21 @@ class Study:
         entities = panel.panel_entities(self.monthly, self.incidents)
         return find_split(entities, self.calendar.model_periods, self.cutoff, self.settings.splitting)
 
+    @cached_property
+    def _grid_shape(self) -> tuple[panel.Calendar, int]:
+        estimate = partial(panel.estimate_entities, self.monthly, self.incidents)
+        return tuple(concurrently(self.spark, lambda: self.calendar, estimate))
+
+    @cached_property
+    def label_grid(self) -> DataFrame:
+        """Every municipality in every month, with its label."""
+        calendar, entities = self._grid_shape
+        return panel.label_grid(self.monthly, self.incidents, calendar.periods, entities)
+
     @cached_property
     def weather_panel(self) -> DataFrame:
         """Every municipality in every month, with label and weather."""
-        return panel.weather_panel(self.monthly, self.incidents, self.calendar)
+        return panel.weather_panel(self.monthly, self.incidents, *self._grid_shape)
 
     @cached_property
     def feature_panel(self) -> DataFrame:

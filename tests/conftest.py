@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from stormwarden.operators import joins
 from tests.awkward import write_awkward_tables
 
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
+        # One test loses shuffle output more often in a row than Spark would otherwise put up with.
+        "spark.stage.maxConsecutiveAttempts": "30",
         # Here some midnights do not exist, which exposes any step that depends on the time zone.
         "spark.sql.session.timeZone": "America/Santiago",
         # Tiny tables run fastest in little memory.
@@ -43,6 +46,13 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every lookup too large to broadcast, and modest keys hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

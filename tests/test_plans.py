@@ -6,7 +6,6 @@ import pytest
 
 from stormwarden.config import DEFAULTS
 from stormwarden.operators.cleaning import select_readings
-from stormwarden.operators.panel import weather_panel
 from stormwarden.plans.catalog import JOBS
 from stormwarden.plans.study import Study
 from stormwarden.sources.tables import read_readings
@@ -44,7 +43,7 @@ def test_a_payload_is_parsed_once(spark, tiny_data, plan):
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_dense_panel_and_its_windows_are_never_shuffled(spark, tiny_data, plan):
     study = Study.open(spark, tiny_data)
-    bare = operators(plan(weather_panel(study.monthly, study.incidents, study.calendar)))
+    bare = operators(plan(study.weather_panel))
     featured = operators(plan(study.feature_panel))
     assert featured.count("Exchange") == bare.count("Exchange") == 2
     assert "Exchange" not in featured[featured.index("Generate") :]

@@ -17,12 +17,6 @@ from tests.support import assert_same_table, stated, tuples
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-@pytest.fixture
-def nothing_is_small(monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
-
-
 def test_running_totals_cross_partitions(spark):
     rows = [("hot" if at % 10 else None, at, at % 7) for at in range(2000)]
     frame = local_frame(spark, random.Random(1).sample(rows, len(rows)), "k string, position int, amount int")

@@ -94,7 +94,8 @@ def test_a_snapshot_uses_the_cut_points_of_the_winners_history(spark, tiny_data,
     model, study = AlertModel.load(spark, f"{tmp_path}/snapshot_model"), Study.open(spark, tiny_data)
     assert (model.scaling.features, model.settings, model.cutoff) == (BASE_FEATURES, SMALL_MODELS, study.cutoff)
     assert len(snapshot) == len(stated("entity_overlap", tiny_data))
-    assert_same_table(model.score(study.model_rows, study.cutoff).drop("level"), snapshot)
+    assert_same_table(warning.snapshot_inference(spark, tiny_data, output_dir=str(tmp_path)), snapshot)
+    assert len(list((tmp_path / "snapshot_model").iterdir())) == 1
     assert model.score(study.model_rows, date(1999, 1, 1)).isEmpty()
 
     history = model.classifier.apply(study.model_rows.where("split != 'test'"), model.scaling.vector(), "p")
