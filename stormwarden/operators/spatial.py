@@ -85,10 +85,12 @@ def _refine(candidates: DataFrame, stations: DataFrame, level: int, radius_km: f
     )
     to_box = " + ".join(f"pow(greatest(low.{axis} - {axis}, {axis} - high.{axis}, 0D), 2)" for axis in _AXES)
     to_member = " + ".join(f"pow(member.{axis} - {axis}, 2)" for axis in _AXES)
-    bounded = extend(Lookup(boxes, ["cube"]).attach(candidates, "inner"), at_least=f"sqrt({to_box}) - {_TIE_KM}")
-    in_range = bounded.where(f"at_least < {literal(radius_km)}")
-    compared = extend(in_range, best=f"min(sqrt({to_member})) OVER (PARTITION BY entity)")
-    return materialize(compared.where("at_least <= best").selectExpr("entity", "lat", "lon", *_AXES, "part AS cube"))
+    parts, candidates = Lookup(boxes, ["cube"]), materialize(candidates)
+    # Joined twice, so that the many parts of a place's cubes are reduced as they appear and are never shuffled.
+    bounds = aggregate(parts.attach(candidates, "inner"), ["entity"], at_most=f"sqrt(min({to_member}))")
+    bounded = parts.attach(candidates.join(bounds, "entity"), "inner")
+    promising = bounded.where(f"sqrt({to_box}) <= least(at_most, {literal(radius_km)}) + {_TIE_KM}")
+    return promising.selectExpr("entity", "lat", "lon", *_AXES, "part AS cube")
 
 
 def nearest_within(places: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
