@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from stormwarden.operators.frames import aggregate, extend, stack
-from stormwarden.sources.storage import materialize, scratch_path, stored_bytes
+from stormwarden.sources.storage import materialize
 
-# A lookup table is broadcast only if its Parquet files are no larger than this.
-BROADCAST_BYTES = 16 << 20
+# A lookup table is broadcast only if its rows take no more memory than this.
+BROADCAST_BYTES = 32 << 20
 
 # Otherwise a key is spread over one task per this many rows. Only the busiest keys can need that: any other
 # holds less than 1 / _HOT_KEYS of the rows.
@@ -19,6 +20,25 @@ _HOT_KEYS = 10_000
 TILE = ("_tile_row", "_tile_column")
 
 
+def _width(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row: a slot of eight, and whatever does not fit in there."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_width(f"{value}.`{field.name}`", field.dataType) for field in kind.fields)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_width('item', kind.elementType)}), 8)"
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0) + 16"
+    if isinstance(kind, AtomicType):
+        return "8"
+    return f"coalesce(octet_length(string({value})), 0) * 4 + 16"
+
+
+def bytes_as_rows(table: DataFrame) -> int:
+    """The memory that all rows of a table take, which compressed files can understate a hundredfold."""
+    widths = table.selectExpr("struct(*) AS whole").selectExpr(f"sum({_width('whole', table.schema)})")
+    return widths.collect()[0][0] or 0
+
+
 class Lookup:
     """A table that is computed once and then joined onto many rows, however unevenly they share its keys.
 
@@ -27,12 +47,11 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], size: str | None = None):
-        path = scratch_path(table.sparkSession)
-        stored = materialize(table, path)
+        stored = materialize(table)
         self.table = stored.drop(size) if size else stored
         self.keys = list(keys)
         self._sizes = stored.selectExpr(*keys, f"{size} AS n") if size else None
-        self._small = stored_bytes(table.sparkSession, path) <= BROADCAST_BYTES
+        self._small = bytes_as_rows(self.table) <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """The ``left`` or ``inner`` join of the rows with the table."""

@@ -9,8 +9,6 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,8 +23,7 @@ log = logging.getLogger(__name__)
 _COMPLETE = "_SUCCESS"
 _EDITION_NAME = re.compile(r"(\d{8})-[0-9a-f]{8}(?:-(.+))?")
 
-_scratch_roots: dict[str, str] = {}
-_setup = threading.RLock()
+_SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -41,12 +38,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def version_of(spark: SparkSession, path: str) -> int | None:
     """A number that changes once a file at or below the path is added, replaced or removed. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -61,30 +52,25 @@ def digest(*values: Any) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of ``spark.checkpoint.dir``, the folder that every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then works below ``spark.local.dir``. No setting is changed.
     """
     context = spark.sparkContext
-    with _setup:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not root:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="stormwarden-"))
-            root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/stormwarden"
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return f"{root.rstrip('/')}/stormwarden"
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    local = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+    return f"{local.split(',')[0].rstrip('/')}/stormwarden-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in a shared folder that this application makes for itself and drops when it ends."""
-    shared = shared_folder(spark)
-    with _setup:
-        if shared not in _scratch_roots:
-            root = f"{shared}/scratch-{uuid.uuid4().hex}"
-            files, location = _locate(spark, root)
-            files.mkdirs(location)
-            files.deleteOnExit(location)
-            _scratch_roots[shared] = root
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    root = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
+    files, location = _locate(spark, root)
+    if not files.exists(location):
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+    return f"{root}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:

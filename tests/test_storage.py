@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from stormwarden.operators.joins import Lookup
 from stormwarden.sources.storage import Outputs, materialize, shared_folder
 from tests.support import tuples
 
@@ -16,10 +17,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
-def session_without_shared_folder(master):
-    chosen = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    return SimpleNamespace(conf={}, sparkContext=context)
+def session_without_shared_folder(master, **settings):
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -28,10 +28,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session_without_shared_folder(master))
 
 
-def test_a_local_session_gets_one_temporary_folder():
-    session = session_without_shared_folder("local[2]")
+def test_a_local_session_gets_one_folder_below_its_local_one(tmp_path):
+    session = session_without_shared_folder("local[2]", **{"spark.local.dir": f"{tmp_path},/elsewhere"})
     assert shared_folder(session) == shared_folder(session)
-    assert Path(shared_folder(session)).parent.is_dir()
+    assert Path(shared_folder(session)).parent == tmp_path
+
+
+def test_a_lookup_is_sized_by_its_rows_and_not_by_its_compressed_files(spark, like_a_cluster):
+    def plan(table):
+        return Lookup(table, ["id"]).attach(spark.range(5))._jdf.queryExecution().executedPlan().toString()
+
+    repetitive = spark.range(4000).selectExpr("id", "array(struct(repeat('x', 10000) AS text)) AS nested")
+    assert "SortMergeJoin" in plan(repetitive)
+    assert "SortMergeJoin" not in plan(repetitive.limit(100))
 
 
 def test_publishing_again_replaces_the_table(spark, tmp_path):
