@@ -50,6 +50,8 @@ def _word_offsets(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     """Cut before the space that leads a word, and between a word and the punctuation that follows it."""
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = byte_mask(data, WHITE_SPACE)[:-1] & ~byte_mask(data, _NO_WORD)[1:]
+    # The last byte of a text leads no word of the next one.
+    cuts[text_offsets - 1] = False
     cuts[1:-1] |= byte_mask(data, string.ascii_letters.encode())[:-1] & byte_mask(data, b".,;:!?")[1:]
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
