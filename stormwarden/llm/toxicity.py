@@ -1,7 +1,8 @@
 """Score documents for toxicity after undoing leetspeak, spacing and repetition.
 
-One abusive word makes a document toxic, however long the rest is. So the restored text is scored by a noisy-OR
+A few abusive words make a document toxic, however long the rest is. So the restored text is scored by a noisy-OR
 of learned *cues*, which are words or beginnings of words, and not by a sum that the other words would drown.
+Where the labels show that cues also stray into long harmless texts, the score is corrected for their density.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ PREFIX_LENGTHS = (4, 5, 6)
 
 # The lower end of Wilson's interval, at two standard deviations, for the toxic share of a cue's documents.
 _CONFIDENCE = "(toxic + 2 - 2 * sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4)"
+_EVIDENCE = "cues array<string>, log_odds double, log_density double"
+_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -91,14 +94,49 @@ def _independent(holdings: np.ndarray, clean: np.ndarray, min_strength: float) -
     return chosen
 
 
+def _evidence(restored: pa.Array, cues: pa.Array, strengths: np.ndarray) -> pa.StructArray:
+    """Per text its ``cues``, best first, the ``log_odds`` of their noisy-OR, and their ``log_density`` per word."""
+    owners, found, _ = _occurrences(restored, cues)
+    order = np.lexsort((found, owners))
+    owners, found = owners[order], found[order]
+    offsets = np.searchsorted(owners, np.arange(len(restored) + 1)).astype(np.int32)
+    log_harmless = np.minimum(np.bincount(owners, np.log1p(-strengths[found]), len(restored)), -1e-9)
+    n_words = pc.count_substring(restored, " ").to_numpy() + 1
+    return pa.StructArray.from_arrays(
+        [
+            pa.ListArray.from_arrays(offsets, pc.ascii_rtrim(cues.take(found), " ")),
+            np.log(-np.expm1(log_harmless)) - log_harmless,
+            np.log(np.maximum(np.diff(offsets), 1) / n_words),
+        ],
+        ["cues", "log_odds", "log_density"],
+    )
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _density_correction(toxic: np.ndarray, log_odds: np.ndarray, log_density: np.ndarray) -> tuple[float, float]:
+    """The line in the log density that is best added to the log odds: a ridge logistic regression."""
+    usual = log_density.sum() / max(len(toxic), 1)
+    design = np.column_stack([np.ones(len(toxic)), log_density - usual])
+    line = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chance = _chance(log_odds + design @ line)
+        curvature = (design.T * chance * (1 - chance)) @ design + np.eye(2)
+        line += np.linalg.solve(curvature, (toxic - chance) @ design - line).clip(-0.5, 0.5)
+    return float(line[0] - line[1] * usual), float(line[1])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues with the chance that a text with each is toxic, and that chance for a text with none."""
+    """Cues with the chance that a text with each is toxic, that chance for a text with none, and the correction."""
 
     deobfuscator: Deobfuscator
     cues: pa.Array
     strengths: np.ndarray
     base_rate: float
+    density_correction: tuple[float, float]
 
     @classmethod
     def fit(
@@ -126,19 +164,24 @@ class ToxicityModel:
         rows = examples.where("toxic").select(map_text("text", "binary", holding).alias("bits")).toArrow()
         holdings = unpacked(rows["bits"].combine_chunks(), np.uint8).reshape(-1, row_bytes)
         chosen = _independent(holdings, candidates["clean"].to_numpy(), learning.min_strength)
-        unexplained = int((~(holdings & np.packbits(np.append(chosen, False))).any(axis=1)).sum())
-        base_rate = (unexplained + 0.5) / (unexplained + examples.where("NOT toxic").count() + 1)
-        return cls(deobfuscator, cues.filter(chosen), candidates["strength"].to_numpy()[chosen], base_rate)
+        kept, strengths = cues.filter(chosen), candidates["strength"].to_numpy()[chosen]
+
+        found = map_text("text", _EVIDENCE, lambda block: _evidence(block, kept, strengths))
+        rated = examples.select("toxic", found.alias("found")).selectExpr(
+            "size(found.cues) > 0", "toxic", "found.log_odds", "found.log_density"
+        )
+        has_cues, toxic, *measures = (column.to_numpy() for column in rated.toArrow().columns)
+        base_rate = (toxic[~has_cues].sum() + 0.5) / ((~has_cues).sum() + 1)
+        correction = _density_correction(*(column[has_cues] for column in (toxic, *measures)))
+        return cls(deobfuscator, kept, strengths, float(base_rate), correction)
 
     def score_block(self, block: pa.Array) -> pa.Array:
         """The ``score`` of each text of a block, and the ``cues`` behind it, best first."""
-        owners, found, _ = _occurrences(self.deobfuscator.restore_block(block), self.cues)
-        order = np.lexsort((found, owners))
-        owners, found = owners[order], found[order]
-        log_harmless = np.log1p(-self.base_rate) + np.bincount(owners, np.log1p(-self.strengths[found]), len(block))
-        offsets = np.searchsorted(owners, np.arange(len(block) + 1)).astype(np.int32)
-        cues = pa.ListArray.from_arrays(offsets, pc.ascii_rtrim(self.cues.take(found), " "))
-        return pa.StructArray.from_arrays([-np.expm1(log_harmless), cues], ["score", "cues"])
+        cues, log_odds, density = _evidence(self.deobfuscator.restore_block(block), self.cues, self.strengths).flatten()
+        intercept, slope = self.density_correction
+        chance = _chance(log_odds.to_numpy() + intercept + slope * density.to_numpy())
+        scores = np.where(cues.value_lengths().to_numpy() > 0, np.maximum(chance, self.base_rate), self.base_rate)
+        return pa.StructArray.from_arrays([scores, cues], ["score", "cues"])
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For every row ``doc_id``, a ``score`` from 0 to 1 and the ``cues`` found anywhere in its restored text.
