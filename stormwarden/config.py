@@ -47,7 +47,7 @@ class Splitting:
     """How the panel is divided into train, validation and test rows.
 
     ``validation_order`` is ``"entity"`` to hold out the last municipalities by name, or ``"period"`` to hold out
-    the latest training months. ``purge_targets`` drops forecast examples whose target lies in the test months.
+    the latest training months whole. ``purge_targets`` drops forecast examples whose target lies in the test months.
     ``leak_free`` learns z-scores, percentile ranks and climate profiles from the training months alone.
     ``choose_on`` is the split whose F1 decides between the classifiers: ``"test"`` or ``"validation"``.
     """
@@ -97,15 +97,39 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Clustering:
-    """The search for groups of similar climate."""
+    """The search for groups of similar climate.
+
+    ``silhouette_error`` bounds the standard error of an estimated silhouette. The estimate scores a sample of one
+    over its square profiles against all others, so halving it takes four times the work.
+    """
 
     max_clusters: int = 10
     search_starts: int = 10
     final_starts: int = 20
+    silhouette_error: float = 0.007
 
     def __post_init__(self) -> None:
         if self.max_clusters < 2 or min(self.search_starts, self.final_starts) < 1:
             raise ValueError("clustering needs at least two clusters and one start")
+        if not 0 < self.silhouette_error <= 0.1:
+            raise ValueError("silhouette_error must be above 0 and at most 0.1")
+
+
+@dataclass(frozen=True)
+class Oversampling:
+    """Between which rows of the rare class synthetic ones are placed.
+
+    The search for a row's ``neighbours`` visits a cell of other rows if its border is nearer than ``reach`` times the
+    distance of the farthest neighbour in the row's own cell. At 1 the search is exact. But a neighbour rarely lies
+    straight across a border, so half of that finds almost all for much less work.
+    """
+
+    neighbours: int = 5
+    reach: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.neighbours < 1 or not 0 < self.reach <= 1:
+            raise ValueError("oversampling needs at least one neighbour and a reach above 0 and at most 1")
 
 
 @dataclass(frozen=True)
@@ -149,11 +173,16 @@ class Streaming:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that can be tuned. The defaults describe the standard monthly run."""
+    """Everything that can be tuned. The defaults describe the standard monthly run.
+
+    A forest without a depth limit grows with its rows, so ``type_fit_rows`` bounds the labelled rows that the
+    classifier of an incident type is fitted on. All rows are still counted and scored.
+    """
 
     extraction: Extraction = Extraction()
     splitting: Splitting = Splitting()
     clustering: Clustering = Clustering()
+    oversampling: Oversampling = Oversampling()
     alerting: Alerting = Alerting()
     streaming: Streaming = Streaming()
     forest: Forest = Forest(trees=300, depth=10, leaf_rows=5)
@@ -163,9 +192,10 @@ class Settings:
     logistic: Logistic = Logistic()
     anomaly_z: float = 3.0
     search_radius_km: float = 100.0
+    antecedent_days: int = 7
     wet_months: tuple[int, ...] = (4, 5, 10, 11)
     common_types: int = 5
-    smote_neighbours: int = 5
+    type_fit_rows: int = 100_000
     seed: int = 42
 
     @classmethod

@@ -28,7 +28,7 @@ RARITY_FEATURES = ("cluster", "distance", "rarity_z")
 
 _FEWEST_PROFILES = 4
 
-# Each point is compared with thousands of centres and representatives.
+# Each point is compared with hundreds of centres.
 _TASK_POINTS = {"fewest": 1_000, "most": 200_000}
 
 # Centres are written into the query, so one pass over the profiles compares them with at most this many.
@@ -117,16 +117,17 @@ class ClusterChoice:
         count = points.selectExpr("coalesce(sum(weight), 0)").first()[0]
         if count < _FEWEST_PROFILES:
             return cls(None, {}, {})
-        search = KMeansSearch(points, settings.seed)
-        ks = range(2, min(settings.clustering.max_clusters, count // 2) + 1)
-        candidates = search.fit(ks, settings.clustering.search_starts)
+        options = settings.clustering
+        ks = range(2, min(options.max_clusters, count // 2) + 1)
+        search = KMeansSearch(points, ks[-1], max(options.search_starts, options.final_starts), settings.seed)
+        candidates = search.fit(ks, options.search_starts)
         placings = rows(
             {"clustering": literal(k), "nearest": nearest_centre("vector", enumerate(clusters.centres))}
             for k, clusters in candidates.items()
         )
         placed = materialize(points.selectExpr("*", placings).selectExpr(*points.columns, "clustering", "nearest.*"))
-        scores = {row.clustering: row.silhouette for row in estimated_silhouettes(placed, settings.seed).collect()}
-        return cls(search, candidates, scores)
+        estimates = estimated_silhouettes(placed, options.silhouette_error, settings.seed).collect()
+        return cls(search, candidates, {row.clustering: row.silhouette for row in estimates})
 
     @property
     def k(self) -> int | None:

@@ -92,6 +92,7 @@ def tiles(left: DataFrame, right: DataFrame, key: str, side: int) -> tuple[DataF
             f"pmod(xxhash64({', '.join(frame.columns)}), _{own}s) AS _tile_{own}",
             f"explode(sequence(0L, _{other}s - 1)) AS _tile_{other}",
         )
-        return placed.repartition(partitions, key, *TILE)
+        # With columns of their own, the two sides can be told apart even if they come from the same table.
+        return placed.toDF(*placed.columns).repartition(partitions, key, *TILE)
 
     return dealt(left, "row", "column"), dealt(right, "column", "row")

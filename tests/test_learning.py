@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from stormwarden.config import DEFAULTS, Splitting
+from stormwarden.config import DEFAULTS, Forest, Splitting
+from stormwarden.models import training
 from stormwarden.models.classifiers import CLASSIFIERS, Classifiers, Selection, scaled_examples
 from stormwarden.models.forecasts import Forecasts
-from stormwarden.models.incident_types import evaluate_type_models
+from stormwarden.models.incident_types import evaluate_type_models, fit_type_forest
 from stormwarden.models.oversampling import class_sizes, synthetic_examples
 from stormwarden.models.scaling import Scaling
 from stormwarden.operators.features import BASE_FEATURES
@@ -98,19 +99,31 @@ def test_only_train_rows_shape_the_models(panel, selection):
 
 def test_the_logistic_regression_minimises_its_stated_objective(panel, selection):
     real = scaled_examples(panel, selection.classifiers.scaling)
-    synthetic = synthetic_examples(real, class_sizes(real), 5, 42)
+    synthetic = synthetic_examples(real, class_sizes(real), DEFAULTS.oversampling, 42)
     rows = tuples(real, "label", "features") + tuples(synthetic, "label", "features")
     labels, vectors = map(np.array, zip(*rows))
-    [model] = selection.classifiers.models["lr"].parts
+    model = selection.classifiers.models["lr"].model
     weights = model.coefficients.toArray()
     misses = 1 / (1 + np.exp(-vectors @ weights - model.intercept)) - labels
     np.testing.assert_allclose([*(0.5 * misses @ vectors + weights), misses.sum()], 0, atol=0.02)
 
 
-def test_a_forest_has_all_its_trees_and_no_grove_repeats_another(selection):
-    groves = selection.classifiers.models["rf"].parts
-    assert sum(grove.getNumTrees for grove in groves) == SMALL_MODELS.forest.trees
-    assert len({tuple(grove.featureImportances.toArray()) for grove in groves}) == len(groves)
+def test_the_models_do_not_depend_on_the_size_of_the_cluster(spark, panel, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_EXCHANGE", 100)
+
+    def scores_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.set("spark.sql.shuffle.partitions", cores)
+        fitted = Classifiers.fit(panel.repartition(cores), FEATURES, SMALL_MODELS, ["rf", "gbt"])
+        forest = fitted.models["rf"].model
+        assert (forest.getNumTrees, forest.getSeed()) == (SMALL_MODELS.forest.trees, 42)
+        return fitted.score(panel).toArrow()
+
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert_same_table(scores_on(2), scores_on(16))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def test_without_any_incident_the_risk_is_low(panel):
@@ -138,3 +151,26 @@ def test_each_incident_type_gets_its_own_forest_or_is_skipped(panel):
     assert flood.train_positives == panel.where("label = 1 AND split != 'test'").count()
     assert (flood.status, frost.status) == ("fitted", "fitted")
     assert flood.average_precision > 0.6 and frost.f1 > 0.9
+
+
+def test_a_types_forest_stops_growing_with_the_rows(spark):
+    settings = replace(DEFAULTS, type_forest=Forest(trees=4, depth=30, leaf_rows=1), type_fit_rows=1000)
+
+    def nodes(count):
+        noise = spark.range(count).selectExpr(
+            "string(id) AS entity",
+            "DATE'2020-01-01' AS period",
+            "int(id % 2) AS label",
+            "transform(sequence(1, 4), feature -> double(hash(id, feature))) AS features",
+        )
+        return fit_type_forest(noise, class_sizes(noise), settings).model.totalNumNodes
+
+    few, bound, many = map(nodes, (250, 1000, 16_000))
+    assert bound > 3 * few and many < 1.2 * bound
+
+
+def test_a_bounded_fit_still_counts_and_scores_every_row(panel):
+    floods = extend(panel.where("label = 1"), ts="CAST(period AS timestamp_ntz)", incident_type="'FLOOD'")
+    [flood] = evaluate_type_models(panel, floods, ["FLOOD"], FEATURES, replace(SMALL_MODELS, type_fit_rows=120)).collect()
+    counts = panel.selectExpr("count_if(label = 1 AND split != 'test')", "count_if(label = 1 AND split = 'test')")
+    assert flood[1:4] == (*counts.first(), 300) and flood.average_precision > 0.5
