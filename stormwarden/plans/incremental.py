@@ -18,8 +18,9 @@ from stormwarden.operators.scores import MODEL, SCORE_KEYS
 from stormwarden.plans.risk_states import model_chains
 from stormwarden.plans.study import load_scores
 from stormwarden.sources.storage import Outputs, materialize, scratch_path
-from stormwarden.sources.tables import read_readings, stream_readings, stream_table
+from stormwarden.sources.tables import list_reading_files, read_readings, stream_readings, stream_table
 from stormwarden.streaming import tables
+from stormwarden.streaming.deliveries import Deliveries
 from stormwarden.streaming.sinks import append_stream, appended_rows, upsert_stream
 
 
@@ -105,15 +106,15 @@ def stream_risk_states(
 def refresh_monthly_stats(
     spark: SparkSession, data_dir: str, *, since: date = date(2025, 1, 1), output_dir: str | None = None
 ) -> DataFrame:
-    """Store the monthly statistics of readings published before a date, then merge in the later ones as a delivery.
+    """Merge the reading files that have arrived since the last run into the stored monthly statistics.
 
-    Returns the merged table with what the delivery did to each row. Repeating or resuming the job changes nothing.
+    Files that were merged before are not read again. The first run stores the readings published before ``since``
+    and takes the later ones as its delivery. Returns the table with what the latest delivery did to each row.
+    Repeating or resuming the job changes nothing.
     """
-    readings = read_readings(spark, data_dir)
-    table = tables.monthly_table(spark, _outputs(spark, output_dir).path(f"monthly_refreshed_{since}"))
-    delivery = f"since-{since}"
-    table.upsert(tables.monthly_changes(readings.where(_published_before(since))), f"before-{since}")
-    table.upsert(tables.monthly_changes(readings.where(f"NOT {_published_before(since)}")), delivery)
+    table = tables.monthly_table(spark, _outputs(spark, output_dir).path("monthly_refreshed"))
+    Deliveries(table).take_in(list_reading_files(spark, data_dir), _published_before(since))
+    delivery = table.latest_delivery()
     merged = extend(moments.statistics(table.read()), n_added=f"if(delivery = {literal(delivery)}, n_added, 0)")
     status = "CASE n_added WHEN 0 THEN 'unchanged' WHEN n THEN 'inserted' ELSE 'updated' END AS status"
     return merged.selectExpr(*weather.MONTHLY_KEYS, *moments.STATISTICS, "n", "n_added", status)

@@ -38,10 +38,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files at or below the path. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
 def version_of(spark: SparkSession, path: str) -> int | None:
-    """A number that changes once a file at or below the path is added, replaced or removed. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    """A number that changes once a file at or below the path is added, replaced or removed."""
+    return list_files(spark, path).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, destination = _locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if not files.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def digest(*values: Any) -> str:
@@ -145,6 +156,21 @@ class Outputs:
         log.info("published %s", edition.path)
         return self.spark.read.schema(frame.schema).parquet(edition.path).selectExpr(*frame.columns)
 
+    def publish_in_place(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """:meth:`publish` for tables that other tools read: the table's own folder holds just the current files.
+
+        The frame is written aside and then takes the folder's place. What was there is kept below ``_earlier``.
+        """
+        edition = next_edition(self.spark, self.path(f"_earlier/{name}"))
+        incoming = Edition(self.path(f"_incoming/{name}-{uuid.uuid4().hex}"), edition.number)
+        frame.write.parquet(incoming.path, partitionBy=list(partition_by) or None)
+        incoming.mark_complete(self.spark)
+        if is_folder(self.spark, self.path(name)):
+            _move(self.spark, self.path(name), edition.path)
+        _move(self.spark, incoming.path, self.path(name))
+        log.info("published %s", self.path(name))
+        return self.spark.read.schema(frame.schema).parquet(self.path(name)).selectExpr(*frame.columns)
+
     def publish_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The named table, which is computed only if no earlier run has published it."""
         return self.read(name) if current_edition(self.spark, self.path(name)) else self.publish(name, compute())
@@ -155,7 +181,8 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """The current content of the named table."""
+        files, marker = _locate(self.spark, f"{self.path(name)}/{_COMPLETE}")
         edition = current_edition(self.spark, self.path(name))
-        if edition is None:
+        if edition is None and not files.exists(marker):
             raise FileNotFoundError(f"no complete table '{name}' in {self.folder}")
-        return self.spark.read.parquet(edition.path)
+        return self.spark.read.parquet(edition.path if edition else self.path(name))

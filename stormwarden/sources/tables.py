@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.config import SEVERITY_WEIGHTS, Streaming
-from stormwarden.sources.storage import is_folder
+from stormwarden.sources.storage import is_folder, list_files
 
 READING_TABLES = {"temp": "temperature_readings", "prec": "precipitation_readings", "hum": "humidity_readings"}
 
@@ -90,6 +90,25 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack_variables(lambda name: read_table(spark, data_dir, name))
 
 
+def list_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the reading tables: ``variable``, ``path``, ``name`` within the table, ``length``, ``modified``."""
+
+    def listed(table: str) -> DataFrame:
+        name = f"substring_index(path, '/{table}.parquet', -1) AS name"
+        files = list_files(spark, table_path(data_dir, table))
+        return files.selectExpr("path", name, "length", "unix_millis(modificationTime) AS modified")
+
+    return _stack_variables(listed)
+
+
+def read_reading_files(files: DataFrame) -> DataFrame:
+    """:func:`read_readings` for some rows of :func:`list_reading_files` only."""
+    paths: dict[str, list[str]] = {table: [] for table in READING_TABLES.values()}
+    for variable, path in files.select("variable", "path").collect():
+        paths[READING_TABLES[variable]].append(path)
+    return _stack_variables(lambda table: files.sparkSession.read.schema(SCHEMAS[table]).parquet(*paths[table]))
+
+
 def stream_readings(spark: SparkSession, data_dir: str, pace: Streaming) -> DataFrame:
     """:func:`read_readings` as a stream."""
     return _stack_variables(lambda name: stream_table(spark, data_dir, name, pace))

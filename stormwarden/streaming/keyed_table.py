@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.functions.sql import literal
 from stormwarden.operators.frames import extend, local_frame, stack
-from stormwarden.sources.storage import Edition, editions, next_edition
+from stormwarden.sources.storage import Edition, current_edition, editions, next_edition
 
 _WHOLE, _CHANGES = "whole", "changes"
 
@@ -41,10 +41,17 @@ class KeyedTable:
         """Whether the delivery has been merged in."""
         return any(editions(self.spark, self.folder, {f"{kind}-{delivery}" for kind in (_WHOLE, _CHANGES)}))
 
+    def latest_delivery(self) -> str | None:
+        """The name of the delivery that was merged in last."""
+        edition = current_edition(self.spark, self.folder)
+        return edition.tag.partition("-")[2] if edition else None
+
+    def replace(self, rows: DataFrame, delivery: str) -> None:
+        """Start the table anew from the rows."""
+        self._write(self._newest(self._versions([])), rows, _WHOLE, delivery)
+
     def upsert(self, changes: DataFrame, delivery: str) -> bool:
         """Merge in the changes, unless this delivery is in the table already. Returns whether they were merged."""
-        if not re.fullmatch(r"[\w.-]+", delivery):
-            raise ValueError(f"a delivery's name may hold only letters, digits, '_', '.' and '-', not {delivery!r}")
         if self.has(delivery):
             return False
         live = self._live_editions()
@@ -84,6 +91,8 @@ class KeyedTable:
         return versions.join(changes, list(self.keys), "left_semi")
 
     def _write(self, stored: DataFrame, changes: DataFrame, kind: str, delivery: str) -> None:
+        if not re.fullmatch(r"[\w.-]+", delivery):
+            raise ValueError(f"a delivery's name may hold only letters, digits, '_', '.' and '-', not {delivery!r}")
         edition = next_edition(self.spark, self.folder, f"{kind}-{delivery}")
         both = stack([extend(stored.drop("delivery"), is_new="false"), extend(changes, is_new="true")])
         merged = extend(self.combine(both), delivery=literal(delivery), edition=literal(edition.number))
