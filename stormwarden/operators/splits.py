@@ -45,26 +45,23 @@ class Split:
 def find_split(entities: DataFrame, periods: Sequence[date], cutoff: date | None, splitting: Splitting) -> Split:
     """Split the full grid of the distinct entities and sorted periods.
 
-    The validation rows are the last ones before the cutoff, at least one. As every entity has the same months, the
-    position of the first of them gives a month and the rank of an entity, and only the names have to be ranked.
+    The validation rows are the last months before the cutoff, whole, or the last rows there by entity; at least one.
+    As every entity has the same months, the position of the first such row gives a month and the rank of an entity,
+    and only the names have to be ranked.
     """
     earlier = [period for period in periods if period < cutoff]
     if not earlier:
         return Split(cutoff)
+    if splitting.validation_order == "period":
+        months = max(1, int(len(earlier) * splitting.validation_ratio))
+        return Split(cutoff, f"period >= {literal(earlier[-months])}")
 
     size = f"(rank_total * {len(earlier)})"
     start = f"({size} - greatest(1, floor({size} * {literal(splitting.validation_ratio)})))"
-    if splitting.validation_order == "entity":
-        major, minor = "entity", "period"
-        entity_index, period_index = f"{start} DIV {len(earlier)}", f"{start} % {len(earlier)}"
-    else:
-        major, minor = "period", "entity"
-        entity_index, period_index = f"{start} % rank_total", f"{start} DIV rank_total"
-
-    names = running_totals(entities, [], ["entity"], rank="1")
-    [(entity, month)] = names.where(f"rank - 1 = {entity_index}").selectExpr("entity", period_index).collect()
-    first = {"entity": literal(entity), "period": literal(earlier[month])}
-    return Split(cutoff, f"({major} > {first[major]} OR {major} = {first[major]} AND {minor} >= {first[minor]})")
+    first = running_totals(entities, [], ["entity"], rank="1").where(f"rank - 1 = {start} DIV {len(earlier)}")
+    [(name, month)] = first.selectExpr("entity", f"{start} % {len(earlier)}").collect()
+    entity, period = literal(name), literal(earlier[month])
+    return Split(cutoff, f"(entity > {entity} OR entity = {entity} AND period >= {period})")
 
 
 def class_balance(panel: DataFrame, scopes: Mapping[str, str]) -> DataFrame:

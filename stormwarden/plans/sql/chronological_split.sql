@@ -1,6 +1,6 @@
 SELECT entity, period, label,
     CASE WHEN period >= cutoff THEN 'test'
-        WHEN row_number() OVER (side ORDER BY period DESC, entity DESC) <= greatest(count(*) OVER side // 5, 1)
+        WHEN dense_rank() OVER (side ORDER BY period DESC) <= greatest(count(DISTINCT period) OVER side // 5, 1)
             THEN 'validation'
         ELSE 'train' END AS split,
     cutoff

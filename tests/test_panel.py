@@ -98,7 +98,8 @@ def test_targets_can_be_purged_at_the_cutoff(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(
-    ("entities", "months", "order"), [(41, 9, "entity"), (41, 9, "period"), (1, 2, "entity"), (3, 1, "entity")]
+    ("entities", "months", "order"),
+    [(41, 9, "entity"), (41, 9, "period"), (7, 2, "period"), (1, 2, "entity"), (3, 1, "entity")],
 )
 def test_validation_is_the_tail_of_the_rows_before_the_cutoff(spark, entities, months, order):
     names, periods = [f"d'{number}" for number in range(entities)], [month(m + 1) for m in range(months)]
@@ -110,5 +111,6 @@ def test_validation_is_the_tail_of_the_rows_before_the_cutoff(spark, entities, m
     earlier = [cell for cell in product(names, periods) if cell[1] < cutoff]
     earlier.sort(key=lambda cell: cell if order == "entity" else cell[::-1])
     expected = dict.fromkeys(product(names, periods), "test") | dict.fromkeys(earlier, "train")
-    expected |= dict.fromkeys(earlier[-max(1, len(earlier) // 5) :], "validation")
+    held_out = max(1, len(earlier) // 5) if order == "entity" else entities * max(1, periods.index(cutoff) // 5)
+    expected |= dict.fromkeys(earlier[-held_out:], "validation")
     assert {row[:2]: row.split for row in split.apply(grid).collect()} == expected
