@@ -32,6 +32,7 @@ def _month(text: str) -> date:
 _OPTIONS = {
     "settings": {"type": _settings, "metavar": "FILE", "help": "TOML file with the settings to change"},
     "period": {"type": _month, "metavar": "YYYY-MM", "help": "the month to score"},
+    "first_month": {"type": _month, "metavar": "YYYY-MM", "help": "the first month to score"},
     "since": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the first publication day that is new"},
 }
 

@@ -26,14 +26,9 @@ def parse_number(text: str) -> str:
     return f"nullif(nullif(try_cast({_matching(text, _NUMBER)} AS DOUBLE), double('inf')), double('-inf'))"
 
 
-def _upper(text: str) -> str:
-    # The same mapping as upper(), which stalls each new JVM for seconds while it builds its title-case tables.
-    return f"java_method('org.apache.commons.lang3.StringUtils', 'toRootUpperCase', coalesce({text}, ''))"
-
-
 def code(text: str) -> str:
     """Upper-cased and stripped; null if nothing is left."""
-    return f"nullif({strip(_upper(text))}, '')"
+    return f"nullif({strip(f'upper({text})')}, '')"
 
 
 def category(text: str) -> str:

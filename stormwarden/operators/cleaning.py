@@ -8,10 +8,14 @@ from stormwarden.config import SEVERITY_WEIGHTS, Extraction
 from stormwarden.functions.sql import literal, rows
 from stormwarden.functions.text import category, code, entity_key, parse_number, parse_time
 from stormwarden.operators.frames import aggregate, extend
+from stormwarden.operators.joins import Lookup
 
 # What a typed reading needs in order to be kept.
 USABLE = "(ts IS NOT NULL AND value IS NOT NULL)"
 
+# The optional raw fields that say where a reading was taken.
+SITE_FIELDS = ("station_code", "latitude", "longitude")
+
 
 def select_readings(readings: DataFrame, extraction: Extraction) -> DataFrame:
     """The raw readings of one department and a range of years, with their ``year``."""
@@ -31,10 +35,12 @@ def _with_optional(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def type_readings(readings: DataFrame) -> DataFrame:
-    """Add ``ts`` and ``value``, each null where its text is invalid."""
+    """Add ``ts`` and ``value``, each null where its text is invalid. Typed readings stay as they are."""
+    if {"ts", "value"} <= set(readings.columns):
+        return _with_optional(readings, SITE_FIELDS)
     # Through a generator the text is parsed once. Spark would copy a projection into every filter that follows.
     parsed = rows([{"ts": parse_time("observed_at"), "value": parse_number("observed_value")}])
-    return _with_optional(readings, ["station_code", "latitude", "longitude"]).selectExpr("*", parsed)
+    return _with_optional(readings, SITE_FIELDS).selectExpr("*", parsed)
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -52,9 +58,15 @@ def with_position(frame: DataFrame) -> DataFrame:
     return extend(frame, lat=parse_number("latitude"), lon=parse_number("longitude")).drop("latitude", "longitude")
 
 
+def entity_keys(counted: DataFrame) -> Lookup:
+    """The ``entity`` of each ``municipality`` with ``n`` rows. Attaching it beats conforming every row's name."""
+    spelled = aggregate(counted, ["municipality"], n="sum(n)")
+    return Lookup(extend(spelled, entity=entity_key("municipality")), ["municipality"], size="n")
+
+
 def conform_readings(typed: DataFrame, keep: Sequence[str] = ("variable",)) -> DataFrame:
-    """Typed readings in their clean layout, after the columns to keep."""
-    conformed = with_position(with_entity(typed))
+    """Typed readings in their clean layout, after the columns to keep. An ``entity`` that they have is used."""
+    conformed = with_position(typed if "entity" in typed.columns else with_entity(typed))
     return conformed.selectExpr(*keep, "station_code AS station", "ts", "entity", "value", "lat", "lon")
 
 
@@ -63,9 +75,15 @@ def clean_readings(readings: DataFrame, keep: Sequence[str] = ("variable",)) ->
     return conform_readings(usable_readings(readings), keep)
 
 
-def dropped_readings(readings: DataFrame) -> DataFrame:
-    """Per variable, how many raw readings there are and how many of them cleaning drops."""
-    return aggregate(type_readings(readings), ["variable"], n_raw="count(*)", n_dropped=f"count_if(NOT {USABLE})")
+def count_readings(readings: DataFrame) -> DataFrame:
+    """Per variable and spelling, the number ``n`` of raw readings and how many of them cleaning drops."""
+    keys = ["variable", "municipality"]
+    return aggregate(type_readings(readings), keys, n="count(*)", n_dropped=f"count_if(NOT {USABLE})")
+
+
+def dropped_readings(counts: DataFrame) -> DataFrame:
+    """:func:`count_readings` per variable, as ``n_raw`` and ``n_dropped``."""
+    return aggregate(counts, ["variable"], n_raw="sum(n)", n_dropped="sum(n_dropped)")
 
 
 def _impact(column: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stormwarden.config import VARIABLES
 from stormwarden.functions.sql import literal, month_of, rows
-from stormwarden.operators.cleaning import usable_readings, with_entity, with_position
+from stormwarden.operators.cleaning import SITE_FIELDS, usable_readings, with_entity, with_position
 from stormwarden.operators.frames import aggregate, extend, stack
 from stormwarden.operators.joins import Lookup
 from stormwarden.operators.panel import Calendar
@@ -22,14 +22,13 @@ def measured_entities(readings: DataFrame) -> DataFrame:
     return with_entity(named).where("entity IS NOT NULL")
 
 
-def station_sites(readings: DataFrame) -> DataFrame:
-    """Valid readings counted as ``n`` per variable, entity, station and position, in one row or more each.
+def station_sites(parts: DataFrame) -> DataFrame:
+    """Valid readings counted as ``n`` per variable, entity, station and position, from their site moments.
 
-    Names and coordinates are parsed after grouping: once per station, not once per reading.
+    Coordinates are parsed after grouping: once per station, not once per reading.
     """
-    keys = ["variable", "municipality", "station_code", "latitude", "longitude"]
-    counted = aggregate(usable_readings(readings), keys, n="count(*)")
-    return with_position(with_entity(counted)).where("entity IS NOT NULL")
+    named = parts.where("entity IS NOT NULL")
+    return with_position(aggregate(named, ["variable", "entity", *SITE_FIELDS], n="sum(n)"))
 
 
 def centroids(sites: DataFrame) -> DataFrame:

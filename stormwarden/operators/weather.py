@@ -12,10 +12,11 @@ from stormwarden.config import VARIABLES
 from stormwarden.functions.sql import literal, month_of
 from stormwarden.functions.text import entity_key
 from stormwarden.operators import moments
-from stormwarden.operators.cleaning import usable_readings, with_entity
+from stormwarden.operators.cleaning import SITE_FIELDS, usable_readings, with_entity
 from stormwarden.operators.frames import aggregate, extend
 from stormwarden.operators.joins import Lookup
 from stormwarden.operators.moments import STATISTICS
+from stormwarden.sources.storage import materialize
 
 # All that statistics per municipality read of a raw reading.
 SUMMARY_INPUT = ("variable", "municipality", "observed_at", "observed_value")
@@ -34,6 +35,12 @@ def monthly_moments(readings: DataFrame, place: str = "municipality", key: str =
     return moments.merge(extend(by_spelling, **{key: entity_key(place)}), ["variable", key, "period"])
 
 
+def site_moments(readings: DataFrame, **times: str) -> DataFrame:
+    """Moments of raw readings per variable, entity, raw site and the given times, in one row or more each."""
+    dated = extend(usable_readings(readings), **times)
+    return with_entity(moments.summarize(dated, ["variable", "municipality", *SITE_FIELDS, *times]))
+
+
 def regional_moments(readings: DataFrame) -> DataFrame:
     """Moments of raw readings per variable and month, for jobs that need no finer grain."""
     return moments.summarize(extend(usable_readings(readings), period=month_of("ts")), ["variable", "period"])
@@ -65,11 +72,22 @@ def widen(statistics: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame
     return aggregate(statistics, keys, **extra, **columns)
 
 
+def _usual(parts: DataFrame) -> DataFrame:
+    series = moments.statistics(moments.merge(parts, SERIES_KEYS))
+    return series.selectExpr(*SERIES_KEYS, "mean AS entity_mean", "std AS entity_std", "n")
+
+
 def baselines(parts: DataFrame) -> Lookup:
     """What is usual per variable and entity, as ``entity_mean`` and ``entity_std``, from moments of any finer grain."""
-    series = moments.statistics(moments.merge(parts, SERIES_KEYS))
-    usual = series.selectExpr(*SERIES_KEYS, "mean AS entity_mean", "std AS entity_std", "n")
-    return Lookup(usual, SERIES_KEYS, size="n")
+    return Lookup(_usual(parts), SERIES_KEYS, size="n")
+
+
+def baselines_by_spelling(readings: DataFrame) -> Lookup:
+    """The readings' own :func:`baselines` and their ``entity`` by raw name, so that no row's name is conformed."""
+    keys = ["variable", "municipality"]
+    parts = materialize(extend(moments.summarize(usable_readings(readings), keys), entity=entity_key("municipality")))
+    usual = parts.select(*keys, "entity", "n").join(_usual(parts).drop("n"), list(SERIES_KEYS), "left")
+    return Lookup(usual, keys, size="n")
 
 
 def flag_anomalies(observations: DataFrame, usual: Lookup, limit: float) -> DataFrame:

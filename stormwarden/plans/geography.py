@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stormwarden.config import DEFAULTS, Settings
 from stormwarden.functions.sql import literal
 from stormwarden.operators import distributions, stations
+from stormwarden.operators.antecedents import with_antecedent_weather
 from stormwarden.operators.exploration import typical_conditions
 from stormwarden.operators.features import by_variable
 from stormwarden.operators.frames import aggregate, stack
 from stormwarden.operators.ordering import ranked, top_rows
 from stormwarden.operators.spatial import pairs_within
+from stormwarden.operators.weather import site_moments
 from stormwarden.parallel import concurrently
 from stormwarden.plans.exploration import BUSIEST_ENTITIES
 from stormwarden.plans.study import Study, load_incidents
@@ -50,7 +52,7 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position of each municipality with stations, from the coordinates on its readings."""
-    return stations.centroids(stations.station_sites(read_readings(spark, data_dir)))
+    return stations.centroids(stations.station_sites(site_moments(read_readings(spark, data_dir))))
 
 
 def pair_distances(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,11 +82,17 @@ def enrich_incidents(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Every incident with its month's weather and where that came from. Publishes ``weather_coverage``."""
-    enriched = materialize(Study.open(spark, data_dir, settings).enriched_incidents)
+    enriched = materialize(Study.open(spark, data_dir, settings).by_site().enriched_incidents)
     Outputs.of(spark, "enrich_incidents", data_dir, output_dir).publish("weather_coverage", stations.coverage(enriched))
     return enriched
 
 
+def antecedent_weather(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The weather in the seven days before every incident: its municipality's, the nearest one's or the region's."""
+    study = Study.open(spark, data_dir, settings).by_site("date(ts)")
+    return with_antecedent_weather(study.incidents, study.weather_sources, study.site_moments, settings.antecedent_days)
+
+
 def match_coverage(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,7 +100,7 @@ def match_coverage(
 
     Publishes ``regional_only_entities``: the municipalities out of reach of any station, with their incidents.
     """
-    study = Study.open(spark, data_dir, settings)
+    study = Study.open(spark, data_dir, settings).by_site()
     enriched = study.enriched_incidents
     remote = aggregate(enriched.where("match_level = 'regional'"), ["entity"], n_incidents="count(*)")
     Outputs.of(spark, "match_coverage", data_dir, output_dir).publish("regional_only_entities", remote)
@@ -102,12 +110,13 @@ def match_coverage(
 
 def conditions_by_group(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The typical monthly weather during incidents, by incident type and by municipality."""
-    return typical_conditions(Study.open(spark, data_dir, settings).enriched_incidents, ["incident_type", "entity"])
+    enriched = Study.open(spark, data_dir, settings).by_site().enriched_incidents
+    return typical_conditions(enriched, ["incident_type", "entity"])
 
 
 def box_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Box-plot figures of the monthly weather during each of the commonest incident types."""
-    study = Study.open(spark, data_dir, settings)
+    study = Study.open(spark, data_dir, settings).by_site()
     enriched, types = concurrently(spark, lambda: study.enriched_incidents, lambda: study.common_types)
     means = by_variable(enriched.where(enriched["incident_type"].isin(types)), ["incident_type"], "mean")
     groups = ["incident_type", "variable"]

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.config import DEFAULTS, Settings
+from stormwarden.functions.sql import month_of
 from stormwarden.models.climate import ProfileSpace, climate_profiles
-from stormwarden.operators import panel, stations
+from stormwarden.operators import moments, panel, stations
 from stormwarden.operators.cleaning import clean_reports
 from stormwarden.operators.exploration import common_types
 from stormwarden.operators.features import with_features
+from stormwarden.operators.frames import extend
 from stormwarden.operators.scores import current_scores
 from stormwarden.operators.splits import Split, cutoff_period, find_split
-from stormwarden.operators.weather import monthly_moments
+from stormwarden.operators.weather import MONTHLY_KEYS, monthly_moments, site_moments
 from stormwarden.parallel import concurrently
 from stormwarden.sources.storage import materialize
 from stormwarden.sources.tables import read_readings, read_table
@@ -38,18 +40,24 @@ class Study:
 
     The readings are by far the largest input. They are scanned once, into ``monthly``; the panel and the models
     work from that stored table. ``fixed_cutoff`` keeps the first test month where an earlier study had it.
+    For a job that also needs the stations, :meth:`by_site` makes that one scan serve both.
     """
 
     readings: DataFrame
     reports: DataFrame
     settings: Settings = DEFAULTS
     fixed_cutoff: date | None = None
+    site_time: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Study:
         """A study of all readings and reports in a data folder."""
         return cls(read_readings(spark, data_dir), read_table(spark, data_dir, "incident_reports"), settings)
 
+    def by_site(self, time: str = month_of("ts")) -> Study:
+        """This study with a single scan that keeps stations apart, and the dates that ``time`` gives for ``ts``."""
+        return replace(self, site_time=time)
+
     @property
     def spark(self) -> SparkSession:
         """The session that the inputs belong to."""
@@ -65,9 +73,16 @@ class Study:
         """The commonest incident types."""
         return common_types(self.incidents, self.settings.common_types)
 
+    @cached_property
+    def site_moments(self) -> DataFrame:
+        """Stored moments per variable, entity and site, and per ``day`` if the study is :meth:`by_site`."""
+        return materialize(site_moments(self.readings, day=self.site_time or "date(NULL)"))
+
     @cached_property
     def monthly(self) -> DataFrame:
         """Stored moments per variable, entity and month."""
+        if self.site_time:
+            return materialize(moments.merge(extend(self.site_moments, period=month_of("day")), MONTHLY_KEYS))
         return materialize(monthly_moments(self.readings))
 
     @cached_property
@@ -127,8 +142,8 @@ class Study:
 
     @cached_property
     def sites(self) -> DataFrame:
-        """The stored stations with their positions."""
-        return materialize(stations.station_sites(self.readings))
+        """The stations with their positions."""
+        return stations.station_sites(self.site_moments)
 
     @cached_property
     def weather_sources(self) -> DataFrame:
@@ -139,5 +154,4 @@ class Study:
     @cached_property
     def enriched_incidents(self) -> DataFrame:
         """The incidents with their month's weather and its provenance."""
-        sources, calendar = concurrently(self.spark, lambda: self.weather_sources, lambda: self.calendar)
-        return stations.with_weather(self.incidents, sources, self.monthly, calendar)
+        return stations.with_weather(self.incidents, self.weather_sources, self.monthly, self.calendar)

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stormwarden.config import DEFAULTS
 from stormwarden.operators.cleaning import select_readings
+from stormwarden.plans.alerting import Fusion
 from stormwarden.plans.catalog import JOBS
 from stormwarden.plans.study import Study
 from stormwarden.sources.tables import read_readings
+from tests.support import SMALL_MODELS
 
 
 @pytest.fixture
@@ -57,3 +60,39 @@ def test_the_dense_panel_and_its_windows_are_never_shuffled(spark, tiny_data, pl
 def test_no_plan_has_a_cross_join_a_single_task_or_a_python_function(spark, tiny_data, plan, job):
     text = plan(JOBS[job](spark, tiny_data))
     assert not re.findall(r"CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", text)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimised plans of all tables that are written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize("job", ["enrich_incidents", "antecedent_weather"])
+def test_stations_and_weather_come_from_one_parse_of_the_readings(spark, tiny_data, plan, written_plans, job):
+    result = plan(JOBS[job](spark, tiny_data))
+    assert sum("observed_value" in text for text in [*written_plans, result]) == 1
+
+
+def test_the_whole_run_parses_the_extracted_readings_once(spark, tiny_data, tmp_path, written_plans):
+    JOBS["early_warning_run"](spark, tiny_data, settings=SMALL_MODELS, output_dir=str(tmp_path))
+    assert sum("observed_value" in text for text in written_plans) == 1
+
+
+@pytest.mark.parametrize("job", ["clean_observations", "zscore_anomalies", "anomaly_rate", "approx_reading_quantiles"])
+def test_names_are_not_conformed_reading_by_reading(spark, tiny_data, plan, job):
+    assert "Normalizer" not in plan(JOBS[job](spark, tiny_data))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_dashboard_reads_only_the_latest_months_of_scores_and_rain(spark, tiny_data, plan):
+    text = plan(Fusion(spark, tiny_data, DEFAULTS).history(latest_only=True))
+    scans = [scan for scan in text.split("\n\n") if re.search(r"ReadSchema:.*(probability|prec_zscore)", scan)]
+    assert len(scans) == 2 and all(re.search(r"PushedFilters:.*(EqualTo|In)\(period", scan) for scan in scans)

@@ -1,11 +1,15 @@
 """The whole run, the model that it keeps, and the command line."""
 
+import json
 import re
 from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import Estimator
 from pytest import approx
 
 from stormwarden.cli import main
@@ -17,8 +21,8 @@ from stormwarden.plans import warning
 from stormwarden.plans.catalog import JOBS
 from stormwarden.plans.study import Study
 from stormwarden.sources.storage import Outputs
-from stormwarden.sources.tables import READING_TABLES
-from tests.support import SMALL_MODELS, assert_same_table, stated, tuples, write_tables
+from stormwarden.sources.tables import READING_TABLES, SCHEMAS
+from tests.support import SMALL_MODELS, assert_same_table, reading, stated, tuples, write_part, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +74,7 @@ def test_the_run_publishes_every_report(run):
         "type_metrics": 5,
         "posterior_metrics": 1,
         "posterior_f1_sweep": 200,
+        "posterior_density": 80,
         "model_summary": 4,
         "transitions": 9,
         "top_alerts": 20,
@@ -81,12 +86,75 @@ def test_the_run_publishes_every_report(run):
         assert not outputs.read(name).isEmpty()
 
 
-def test_the_kept_model_scores_the_same_without_fitting(spark, run, tiny_data):
+def test_the_kept_model_scores_the_same_without_fitting(spark, run, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.delattr(Estimator, "fit")
     dashboard, outputs = run
     accepted = tuples(outputs.read("forecast_metrics").where("status = 'accepted'"), "target")
     features = AlertModel.load(spark, f"{outputs.folder}/alert_model").scaling.features
     assert set(features) == {*BASE_FEATURES, *RARITY_FEATURES, *(f"pred_{target}" for (target,) in accepted)}
-    assert_same_table(warning.score_month(spark, tiny_data, output_dir=outputs.folder), dashboard)
+    trained_on = {name: pq.read_table(f"{tiny_data}/{name}.parquet") for name in SCHEMAS}
+    for name in READING_TABLES.values():
+        trained_on[name] = trained_on[name].filter(~pc.match_substring(pc.field("observed_at"), "2025-"))
+    data, month = write_tables(tmp_path, **trained_on), dashboard.first().period
+    scored = warning.score_month(spark, data, first_month=month, output_dir=outputs.folder)
+    assert_same_table(scored.select(dashboard.columns), dashboard)
+    assert warning.score_month(spark, data, output_dir=outputs.folder).isEmpty()
+
+    write_part(tmp_path, "temperature_readings", [reading("Newtown", "2025-01-15", 20)])
+    january = warning.score_month(spark, data, output_dir=outputs.folder)
+    assert tuples(january, "period", "rank") == [(date(2025, 1, 1), rank + 1) for rank in range(dashboard.count() + 1)]
+    assert tuples(january.where("entity = 'NEWTOWN'"), "label", "temp_mean", "rarity_z") == [(0, 20.0, None)]
+    assert january.where("probability BETWEEN 0 AND 1").count() == january.count()
+    assert Outputs(spark, outputs.path("scored_months")).read("level_counts").count() == 4
+    assert len(list(Path(outputs.path("alert_model")).iterdir())) == 1
+
+
+def test_scoring_fits_first_if_a_stop_left_the_model_incomplete(spark, run, tiny_data, tmp_path):
+    (tmp_path / "alert_model" / "00000001-0123abcd" / "classifier").mkdir(parents=True)
+    scored = warning.score_month(spark, tiny_data, settings=SMALL_MODELS, output_dir=str(tmp_path))
+    assert min(tuples(scored, "period")) == (date(2025, 1, 1),)
+    assert_same_table(scored, warning.score_month(spark, tiny_data, output_dir=run[1].folder))
+
+
+def test_the_winners_density_describes_the_runs_test_posteriors(spark, run, tiny_data):
+    found = warning.winner_posterior_density(spark, tiny_data, settings=SMALL_MODELS).toArrow().to_pandas()
+    posteriors = run[1].read("test_posteriors").toArrow().to_pandas()
+    assert set(found.model_name) == set(posteriors.model_name)
+    quiet, struck = (posteriors.posterior[posteriors.label == label].to_numpy() for label in (0, 1))
+    for values, (_, rows) in zip((quiet, struck), found.sort_values("bin").groupby("label"), strict=True):
+        density, edges = np.histogram(values, 40, density=True)
+        np.testing.assert_allclose(rows[["bin_start", "bin_end", "density"]].T, [edges[:-1], edges[1:], density])
+        assert set(rows.n_label) == {rows.n.sum()} == {len(values)}
+    np.testing.assert_allclose(found.roc_auc, (np.sign(struck[:, None] - quiet).mean() + 1) / 2, atol=1e-4)
+
+
+def test_the_run_starts_from_folders_of_json_and_csv_files(spark, tmp_path):
+    # Made-up downloads, one of them cut off on purpose, and incident files with one broken record.
+    responses, files = tmp_path / "portal_responses", tmp_path / "incident_files"
+    months = [f"2021-{month:02d}-09" for month in range(1, 13)]
+    for dataset in ("temperature", "precipitation"):
+        records = [reading(f"Town {town}", day, (town * 7 + at) % 11) for town in range(6) for at, day in enumerate(months)]
+        (responses / dataset).mkdir(parents=True)
+        (responses / dataset / "2021.json").write_text(json.dumps([*records, reading("Late", "2025-01-01", 1)], default=str))
+    (responses / "humidity_2021.json").write_text('[{"unit": ')
+    files.mkdir()
+    lines = [f"Town {at % 4},{day},CAS" for at, day in enumerate(months)]
+    (files / "a.csv").write_text("\n".join(["municipality,occurred_at,authority", *lines, "broken"]))
+    (files / "b.csv").write_text("authority,municipality\n cdmb,Nowhere\nOTHER,Elsewhere\n")
+
+    output = str(tmp_path / "output")
+    alerts = warning.early_warning_from_files(spark, str(tmp_path), settings=SMALL_MODELS, output_dir=output)
+    december = [(town * 7 + 11) % 11 for town in range(6)]
+    assert tuples(alerts, "entity", "n_readings", "n_reports", "temp_mean", "hum_mean") == [
+        ("NOWHERE", 0, 1, approx(np.mean(december)), None),
+        *((f"TOWN {town}", 24, 3 * (town < 4), december[town], None) for town in range(6)),
+    ]
+    assert tuples(alerts, "period", "rank") == [(date(2021, 12, 1), rank) for rank in range(1, 8)]
+    outputs = Outputs(spark, output)
+    assert tuples(outputs.read("failed_responses"), "dataset", "slice_year") == [("humidity", 2021)]
+    assert tuples(outputs.read("malformed_records"), "record") == [("broken",)]
+    winner = outputs.read("classifier_metrics").where("is_best")
+    assert set(tuples(alerts, "model_name", "roc_auc")) == set(tuples(winner, "model_name", "roc_auc"))
 
 
 def test_a_snapshot_uses_the_cut_points_of_the_winners_history(spark, tiny_data, tmp_path):
@@ -96,7 +164,7 @@ def test_a_snapshot_uses_the_cut_points_of_the_winners_history(spark, tiny_data,
     assert len(snapshot) == len(stated("entity_overlap", tiny_data))
     assert_same_table(warning.snapshot_inference(spark, tiny_data, output_dir=str(tmp_path)), snapshot)
     assert len(list((tmp_path / "snapshot_model").iterdir())) == 1
-    assert model.score(study.model_rows, date(1999, 1, 1)).isEmpty()
+    assert warning.snapshot_inference(spark, tiny_data, period=date(1999, 1, 1), output_dir=str(tmp_path)).isEmpty()
 
     history = model.classifier.apply(study.model_rows.where("split != 'test'"), model.scaling.vector(), "p")
     first = snapshot.to_pylist()[0]
