@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.config import VARIABLES, Settings
 from stormwarden.functions.risk import EPSILON
 from stormwarden.functions.sql import literal, rows
-from stormwarden.functions.vectors import Point, nearest_centre
+from stormwarden.functions.vectors import Point, euclidean, nearest_centre
 from stormwarden.models.kmeans import Clusters, KMeansSearch
 from stormwarden.models.scaling import Scaling
 from stormwarden.models.silhouette import estimated_silhouettes
 from stormwarden.operators.frames import aggregate, extend, local_frame
+from stormwarden.operators.joins import TILE, tiles
 from stormwarden.parallel import task_count
 from stormwarden.sources.storage import materialize
 
@@ -31,8 +31,8 @@ _FEWEST_PROFILES = 4
 # Each point is compared with hundreds of centres.
 _TASK_POINTS = {"fewest": 1_000, "most": 200_000}
 
-# Centres are written into the query, so one pass over the profiles compares them with at most this many.
-CENTRES_PER_PASS = 1000
+# Up to this many climate zones are written into the query. More meet the profiles in tiles with sides this long.
+MOST_INLINE_ZONES = 1000
 
 _CANDIDATE_SCHEMA = (
     "k int, cluster int, centroid array<double>, size bigint, inertia double, silhouette double, chosen boolean"
@@ -55,18 +55,21 @@ def distinct_points(profiles: DataFrame, *carried: str) -> DataFrame:
     return materialize(points.repartition(task_count(profiles.sparkSession, count, **_TASK_POINTS), "id"))
 
 
+def _standardised(searched: DataFrame) -> DataFrame:
+    placed = materialize(searched).selectExpr("*", "nearest.cluster", "nearest.distance").drop("nearest")
+    spread = "if(min(distance) = max(distance), array(min(distance), 0D), array(avg(distance), stddev_pop(distance)))"
+    mean, deviation = placed.selectExpr(spread).first()[0]
+    return extend(placed, rarity_z=f"(distance - {literal(mean)}) / ({literal(deviation)} + {literal(EPSILON)})")
+
+
 def rarity(profiles: DataFrame, centres: Iterable[tuple[int, Point]]) -> DataFrame:
     """Add the nearest centre's number as ``cluster``, the ``distance`` to it, and that as a z-score, ``rarity_z``.
 
     Without centres there are no rows.
     """
-    searched = extend(profiles, nearest="CAST(NULL AS struct<distance double, cluster bigint>)")
-    for some in batched(centres, CENTRES_PER_PASS):
-        searched = materialize(extend(searched, nearest=f"least(nearest, {nearest_centre('vector', some)})"))
-    placed = searched.where("nearest IS NOT NULL").selectExpr(*profiles.columns, "nearest.cluster", "nearest.distance")
-    spread = "if(min(distance) = max(distance), array(min(distance), 0D), array(avg(distance), stddev_pop(distance)))"
-    mean, deviation = placed.selectExpr(spread).first()[0]
-    return extend(placed, rarity_z=f"(distance - {literal(mean)}) / ({literal(deviation)} + {literal(EPSILON)})")
+    if centres := list(centres):
+        return _standardised(extend(profiles, nearest=nearest_centre("vector", centres)))
+    return extend(profiles.limit(0), cluster="bigint(NULL)", distance="double(NULL)", rarity_z="double(NULL)")
 
 
 def with_rarity(panel: DataFrame, rarities: DataFrame) -> DataFrame:
@@ -98,8 +101,13 @@ class ProfileSpace:
     def zone_rarity(self, zones: DataFrame) -> DataFrame:
         """The :func:`rarity` of the profiles against given climate zones, with the ``zone_id`` as ``cluster``."""
         finite = " AND ".join(f"abs({name}) < double('inf')" for name in ZONE_COLUMNS)
-        usable = zones.where(finite).select("zone_id", *ZONE_COLUMNS).toLocalIterator()
-        return rarity(self.scored, ((zone_id, self.scaling.scale(point)) for zone_id, *point in usable))
+        as_profiles = zones.where(finite).select("zone_id", *ZONE_COLUMNS).toDF("cluster", *PROFILE_COLUMNS)
+        centres = as_profiles.selectExpr("cluster", f"{self.scaling.vector()} AS centre")
+        if len(few := centres.take(MOST_INLINE_ZONES + 1)) <= MOST_INLINE_ZONES:
+            return rarity(self.scored, few)
+        left, right = tiles(extend(self.scored, whole="0"), extend(centres, whole="0"), "whole", MOST_INLINE_ZONES)
+        nearest = f"min(struct({euclidean('vector', 'centre')} AS distance, cluster))"
+        return _standardised(aggregate(left.join(right, ["whole", *TILE]), self.scored.columns, nearest=nearest))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stormwarden.functions.sql import all_equal, array, literal
-from stormwarden.functions.vectors import Point, feature_vector, zero_filled
+from stormwarden.functions.vectors import feature_vector, zero_filled
 from stormwarden.operators.frames import aggregate, local_frame
 
 
@@ -52,10 +52,6 @@ class Scaling:
         """All scaled features as one array, as SQL."""
         return array(self.columns().values())
 
-    def scale(self, point: Point) -> list[float]:
-        """One point in scaled units."""
-        return [(value - mean) / deviation for value, mean, deviation in zip(point, self.means, self.deviations)]
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature, for keeping."""
         records = zip(range(len(self.features)), self.features, self.means, self.deviations)

@@ -11,6 +11,9 @@ from stormwarden.functions.sql import literal, struct
 from stormwarden.operators.frames import aggregate, extend
 from stormwarden.operators.joins import Lookup
 
+_WINDOW = ("incident_day", "variable")
+_LOCAL_WINDOW = ("source_entity", *_WINDOW)
+
 _MERGED = struct(
     {
         "n": "sum(n)",
@@ -31,14 +34,14 @@ def with_antecedent_weather(incidents: DataFrame, sources: DataFrame, daily: Dat
     sourced = Lookup(sources.drop("distance_km"), ["entity"]).attach(dated)
     gaps = f"explode(sequence(1, {days}))"
 
-    window = ["source_entity", "incident_day"]
-    needed = extend(extend(sourced.select(*window).dropna().distinct(), gap=gaps), day="date_sub(incident_day, gap)")
+    asked = sourced.select("source_entity", "incident_day").dropna().distinct()
+    needed = extend(extend(asked, gap=gaps), day="date_sub(incident_day, gap)")
     local_days = needed.join(daily.withColumnRenamed("entity", "source_entity"), ["source_entity", "day"])
-    local = Lookup(aggregate(local_days, [*window, "variable"], local=_MERGED), [*window, "variable"])
+    local = Lookup(aggregate(local_days, _LOCAL_WINDOW, local=_MERGED), _LOCAL_WINDOW)
 
     region = aggregate(daily, ["variable", "day"], n="sum(n)", total="sum(total)", min="min(min)", max="max(max)")
     region_days = extend(extend(region, gap=gaps), incident_day="date_add(day, gap)")
-    regional = Lookup(aggregate(region_days, ["incident_day", "variable"], regional=_MERGED), ["incident_day", "variable"])
+    regional = Lookup(aggregate(region_days, _WINDOW, regional=_MERGED), _WINDOW)
 
     described = regional.attach(local.attach(extend(sourced, variable=f"explode({literal(VARIABLES)})")))
     return extend(described, used="coalesce(local, regional)").selectExpr(
@@ -47,7 +50,7 @@ def with_antecedent_weather(incidents: DataFrame, sources: DataFrame, daily: Dat
         "entity",
         "ts",
         "source_entity",
-        "CASE WHEN local IS NOT NULL THEN match_level WHEN used IS NOT NULL THEN 'regional' ELSE 'no_data' END AS level",
+        "if(local IS NULL, if(regional IS NULL, 'no_data', 'regional'), match_level) AS level",
         "coalesce(used.n, 0) AS n",
         "used.mean",
         "used.min",

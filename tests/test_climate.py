@@ -132,8 +132,8 @@ def test_rarity_is_the_standardised_distance_to_the_nearest_centre(spark, any_da
     assert tuples(attached) == tuples(result, "entity", "rarity_z")
 
 
-def test_more_zones_than_fit_one_pass_give_the_same_rarity(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr("stormwarden.models.climate.CENTRES_PER_PASS", 1)
+def test_more_zones_than_fit_into_the_query_give_the_same_rarity(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("stormwarden.models.climate.MOST_INLINE_ZONES", 1)
     assert_same_table(climate.rarity_score(spark, awkward_data), stated("rarity_score", awkward_data))
 
 
@@ -141,7 +141,8 @@ def test_the_estimate_for_the_climate_zones_matches_the_exact_silhouette(spark,
     exact = stated("silhouette", any_data).to_pandas()
     expected = (exact.n.sum(), len(exact), approx(exact.overall_silhouette[0]))
     assert tuples(climate.approx_silhouette(spark, any_data, settings=PRECISE)) == [expected]
-    assert climate.approx_silhouette(spark, any_data).first().silhouette == approx(exact.overall_silhouette[0], abs=0.002)
+    usual = climate.approx_silhouette(spark, any_data).first().silhouette
+    assert usual == approx(exact.overall_silhouette[0], abs=0.002)
 
 
 def test_the_job_keeps_its_bounds_with_thousands_of_profiles_per_cluster(spark, tmp_path):
@@ -157,7 +158,8 @@ def test_the_job_keeps_its_bounds_with_thousands_of_profiles_per_cluster(spark,
     data = write_tables(tmp_path, **tables)
     profiles = stated("entity_profiles", data).to_pandas().query("scope == 'train'")[list(PROFILE_COLUMNS)]
     vectors = ((profiles - profiles.mean()) / profiles.std(ddof=0)).to_numpy()
-    rivals = local_frame(spark, zip(vectors.tolist()), "vector array<double>").select(array_to_vector("vector").alias("features"))
+    plain = local_frame(spark, zip(vectors.tolist()), "vector array<double>")
+    rivals = plain.select(array_to_vector("vector").alias("features"))
     settings = Settings(clustering=Clustering(max_clusters=3, silhouette_error=0.02))
     found = climate.kmeans_select(spark, data, settings=settings).toArrow().to_pandas()
     assert found["size"].min() > 2000

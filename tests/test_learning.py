@@ -171,6 +171,7 @@ def test_a_types_forest_stops_growing_with_the_rows(spark):
 
 def test_a_bounded_fit_still_counts_and_scores_every_row(panel):
     floods = extend(panel.where("label = 1"), ts="CAST(period AS timestamp_ntz)", incident_type="'FLOOD'")
-    [flood] = evaluate_type_models(panel, floods, ["FLOOD"], FEATURES, replace(SMALL_MODELS, type_fit_rows=120)).collect()
+    settings = replace(SMALL_MODELS, type_fit_rows=120)
+    [flood] = evaluate_type_models(panel, floods, ["FLOOD"], FEATURES, settings).collect()
     counts = panel.selectExpr("count_if(label = 1 AND split != 'test')", "count_if(label = 1 AND split = 'test')")
     assert flood[1:4] == (*counts.first(), 300) and flood.average_precision > 0.5

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from stormwarden.operators.joins import Lookup
-from stormwarden.sources.storage import Outputs, materialize, shared_folder
+from stormwarden.sources.storage import Outputs, discard, materialize, shared_folder
 from tests.support import tuples
 
 
@@ -17,6 +17,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_are_discarded(spark, tmp_path):
+    scratch, named = materialize(spark.range(3)), materialize(spark.range(3), str(tmp_path / "named"))
+    folder = Path(scratch.inputFiles()[0].removeprefix("file:")).parent
+    discard(scratch, named)
+    assert folder.parent.exists() and not folder.exists() and named.count() == 3
+
+
 def session_without_shared_folder(master, **settings):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
