@@ -20,6 +20,7 @@ from stormwarden.llm.corpus import store
 from stormwarden.operators.frames import aggregate, extend
 
 _BLOCKS = "block bigint, vec_ids binary, lows binary, slices binary, width int"
+_SMALLEST_BATCH = 64
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -145,7 +146,7 @@ class BitSlicedIndex:
         placed = extend(vectors.select("vec_id", "vector"), block=f"pmod(xxhash64(vec_id), {n_blocks})")
         return cls(store(placed.groupBy("block").applyInArrow(_slice_block, _BLOCKS)), n_blocks)
 
-    def search(self, queries: DataFrame, k: int, batch_size: int = 128) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, batch_size: int = 8192) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` highest inner products of each query.
 
         Queries are :func:`quantised` vectors; a repeated one is answered once. A query never finds its own id, gets
@@ -164,11 +165,12 @@ class BitSlicedIndex:
                     yield pa.record_batch({"query_id": asked, "vec_id": vec_ids, "score": scores})
 
         queries = store(aggregate(queries, ["vec_id"], vector="min(vector)"))
-        n_batches = max(1, math.ceil(queries.count() / batch_size))
+        # A stated number of partitions keeps Spark from merging tiles that are few bytes but much work.
+        partitions, count = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), queries.count()
+        # Every batch needs a copy of the index, so batches are cut smaller only to give idle partitions a tile.
+        n_batches = max(1, math.ceil(count / batch_size), min(partitions // self.n_blocks, count // _SMALLEST_BATCH))
         placed = extend(queries, batch=f"pmod(xxhash64(vec_id), {n_batches})")
         batches = aggregate(placed, ["batch"], queries="collect_list(struct(vec_id, vector))")
-        # A stated number of partitions keeps Spark from merging tiles that are few bytes but much work.
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tile = ["block", "batch"]
         left = extend(self.blocks, batch=f"explode(sequence(0L, {n_batches - 1}))").repartition(partitions, *tile)
         right = extend(batches, block=f"explode(sequence(0L, {self.n_blocks - 1}))").repartition(partitions, *tile)

@@ -52,12 +52,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     directed = edges.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent")
     edges = store(directed.where("node > parent").distinct())
-    tasks = max(_LEAST_TASKS, math.ceil(edges.count() / EDGES_PER_TASK))
+    tasks, spent = max(_LEAST_TASKS, math.ceil(edges.count() / EDGES_PER_TASK)), [edges]
     while True:
-        edges = store(edges.repartition(tasks, "node").mapInArrow(contract, EDGE_SCHEMA).distinct())
+        edges = store(edges.repartition(tasks, "node").mapInArrow(contract, EDGE_SCHEMA).distinct(), instead_of=spent)
         roles = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (member, above)")
         members = aggregate(roles, ["member"], grandparent="min(above)", parents="count(above)", edges="count(*)")
         unsettled = store(members.where("parents > 0 AND edges > 1").selectExpr("member AS parent", "grandparent"))
         if unsettled.isEmpty():
             return edges
+        spent = [edges, unsettled]
         edges = edges.join(unsettled, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")

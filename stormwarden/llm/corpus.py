@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormwarden.llm.blocks import BLOCK_BYTES, block_slices
-from stormwarden.operators.frames import aggregate, extend
+from stormwarden.operators.frames import extend
 from stormwarden.operators.ordering import running_totals
-from stormwarden.sources.storage import materialize
+from stormwarden.sources.storage import discard, materialize
 
 # Every task holds the first id of every shard, so their number is bounded; beyond it the shards grow.
 MOST_SHARDS = 1 << 22
@@ -67,15 +67,17 @@ def share(value: Any) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(_WithItsCode(value))
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write a frame to shared storage, and give back the disk space of its shuffles as soon as that is done."""
+def store(frame: DataFrame, instead_of: Sequence[DataFrame] = ()) -> DataFrame:
+    """Write a frame to shared storage, then give back the space of its shuffles and of stored tables that it ends."""
     settings = frame.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(frame)
+        stored = materialize(frame)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    discard(*instead_of)
+    return stored
 
 
 def text_bytes(documents: DataFrame) -> int:
@@ -95,7 +97,7 @@ def ordered_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
     step = max(shard_bytes, math.ceil(total / MOST_SHARDS))
     totals = running_totals(sizes, [], ["doc_id"], reached="size")
     closing = totals.where(f"(reached - size) div {step} < reached div {step}")
-    firsts = aggregate(extend(closing, first="double(doc_id) + 1"), [], ids="sort_array(collect_set(first))").first().ids
+    firsts = closing.selectExpr("sort_array(collect_set(double(doc_id) + 1))").first()[0]
     if not firsts:
         return extend(rows, shard="0").repartitionById(1, "shard").sortWithinPartitions("doc_id")
     ranged = Bucketizer(splits=[-math.inf, *firsts, math.inf], inputCol="doc_id", outputCol="shard").transform(rows)

@@ -42,7 +42,8 @@ def _count_ngrams(block: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.n
     symbols = map_characters(points, _letter)
     first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
     pairs = first << _CHARACTER_BITS | second
-    candidates = ((first, first > 1), (pairs, (first > 1) | (second > 1)), (pairs << _CHARACTER_BITS | third, second > 1))
+    triples = pairs << _CHARACTER_BITS | third
+    candidates = (first, first > 1), (pairs, (first > 1) | (second > 1)), (triples, second > 1)
     group_of = np.repeat(groups, np.diff(offsets))[:-2]
     codes, grams = pd.factorize(np.concatenate([gram[within_word] for gram, within_word in candidates]), sort=True)
     cells = np.concatenate([group_of[within_word] for _, within_word in candidates]) * len(grams) + codes

@@ -141,7 +141,9 @@ def _links(documents: DataFrame, repeats: Repeats) -> DataFrame:
 
     schema = "bucket bigint, fingerprints binary, doc_ids binary, segments binary, links binary"
     cells = texts(documents).mapInArrow(fingerprint, schema)
-    return store(cells.groupBy("bucket").applyInArrow(link_bucket, _LINKS).distinct())
+    # A task that is run again may choose other, equally good links, so its output is stored whole before any shuffle.
+    by_bucket = store(cells.groupBy("bucket").applyInArrow(link_bucket, _LINKS))
+    return store(by_bucket.distinct(), instead_of=[by_bucket])
 
 
 def _routes(links: DataFrame, repeats: Repeats) -> tuple[DataFrame, int]:
@@ -232,15 +234,13 @@ class ReferenceShard:
             yield pa.record_batch(spans)
 
 
-def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def _match(passages: DataFrame, n_shards: int, repeats: Repeats) -> DataFrame:
     """Spans of words, ``start`` to ``end - 1`` of ``doc_id``, that together cover all repeats. They may overlap."""
-    routes, n_shards = _routes(_links(documents, repeats), repeats)
-    passages = _passages(documents, routes, repeats)
-
     # At most ``broadcast_shards`` times ``shard_segments`` segments, each of a bounded number of words.
     popular = passages.where("shard < 0 AND is_source").dropDuplicates(["doc_id", "start"]).toArrow()
     numbers = popular["shard"].to_numpy()
-    automata = share({n: ReferenceShard(popular.filter(numbers == n).to_batches(), repeats.window) for n in set(numbers)})
+    members = {number: popular.filter(numbers == number).to_batches() for number in set(numbers)}
+    automata = share({number: ReferenceShard(sources, repeats.window) for number, sources in members.items()})
 
     def visit_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,7 +320,11 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     def cut_out(batch: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut_out(batch[part], spans[part]) for part in block_slices(batch)])
 
-    spans = store(aggregate(repeated_spans(documents, repeats), ["doc_id"], spans="collect_set(struct(start, end))"))
+    links = _links(documents, repeats)
+    routes, n_shards = _routes(links, repeats)
+    passages = _passages(documents, routes, repeats)
+    found = aggregate(_match(passages, n_shards, repeats), ["doc_id"], spans="collect_set(struct(start, end))")
+    spans = store(found, instead_of=[links, passages])
     rows = documents.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS row")
     cut = rows.join(spans, "doc_id", "left").withColumn("cut", cut_out(readable("row.text"), "spans"))
     return cut.select("doc_id", "cut.*", "row")

@@ -128,13 +128,9 @@ class TokenStore:
                 f" AND (shard < {last.shard} OR shard_start < {stop - last.first_token})"
             )
         low, high = f"greatest(start, {start})", f"least(start + n_tokens, {stop})"
-        return (
-            self._placed(self._rows().where(pages))
-            .where(f"{low} < {high}")
-            .selectExpr(
-                "doc_id", f"{low} AS start", f"slice(token_ids, int({low} - start) + 1, int({high} - {low})) AS token_ids"
-            )
-        )
+        parts = self._placed(self._rows().where(pages)).where(f"{low} < {high}")
+        wanted = f"slice(token_ids, int({low} - start) + 1, int({high} - {low}))"
+        return parts.selectExpr("doc_id", f"{low} AS start", f"{wanted} AS token_ids")
 
     def checksums(self) -> DataFrame:
         """:meth:`metadata` with ``ids_crc32``, the CRC-32 of the stored ids as little-endian 32-bit integers."""

@@ -20,7 +20,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(n_words: int, seed: int, letters: str = "aeioustnrl") -> str:
     """Random words, in sentences of about ten."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) + "." * (draw.random() < 0.1) for _ in range(n_words))
+    spelled = ("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(n_words))
+    return " ".join(word + "." * (draw.random() < 0.1) for word in spelled)
 
 
 ODD_TEXTS = {
@@ -31,7 +32,7 @@ ODD_TEXTS = {
     3: "One plain sentence. And another one!\nA third, on its own line.",
     4: "One plain sentence. And another one!\nA third, on its own line.",
     5: "word",
-    6: "  Éclair ÉCLAIR straße İstanbul 日本語のテキスト 🙂🙂 é a b   c　　d \u0085e \x00 \x1c x  ",
+    6: "  Éclair ÉCLAIR straße İstanbul 日本語のテキスト 🙂🙂 e\u0301 a\xa0b \xa0 c\u3000\u3000d \x85e \x00 \x1c x  ",
     7: "12345 !!! ... 6.7",
     8: prose(60_000, seed=8),
     9: "x" * 3000 + "y1" * 500,

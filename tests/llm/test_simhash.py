@@ -55,7 +55,8 @@ def test_tiles_lose_no_link(spark, settings):
         near = draw.choice(sorted(prints)) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 7)))
         prints.add(near if draw.random() < 0.9 else draw.getrandbits(64))
     bits = dict(enumerate(prints))
-    rows = local_frame(spark, [(n, value - (value >> 63 << 64)) for n, value in bits.items()], "node bigint, bits bigint")
+    signed = [(node, value - (value >> 63 << 64)) for node, value in bits.items()]
+    rows = local_frame(spark, signed, "node bigint, bits bigint")
     assert least_reachable(bits, links(rows, settings).collect()) == plain_groups(bits, settings.radius)
 
 

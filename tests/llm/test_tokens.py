@@ -1,5 +1,6 @@
 """Encoding, packing and the token store, against the tokenizer applied to whole texts."""
 
+import functools
 import itertools
 import random
 import zlib
@@ -20,8 +21,13 @@ from tests.llm.support import ODD_TEXTS, corpus
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
+@functools.cache
+def plain_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_file(name))
+
+
 def whole_ids(name: str, texts: dict[int, str | None], end_id: int) -> dict[int, list[int]]:
-    tokenizer = Tokenizer.from_file(vocabulary_file(name))
+    tokenizer = plain_tokenizer(name)
     return {n: [*tokenizer.encode(texts[n] or "", add_special_tokens=False).ids, end_id] for n in sorted(texts)}
 
 
@@ -46,12 +52,13 @@ def assert_packed_in_order(pieces, sizes, capacity):
 def test_words_encode_as_whole_texts_do(name, monkeypatch):
     monkeypatch.setattr(encoding, "_MOST_WORDS", 50)
     draw = random.Random(1)
-    parts = [*"ab Z \n\t.,!'1é́  　\u0085\x1c\x01\x02Σ—", "'s", "  ", "<|endoftext|>"]
+    parts = [*"ab Z \n\t.,!'1é\u0301\xa0\u2003\u3000\x85\x1c\x01\x02Σ—", "'s", "  ", "<|endoftext|>"]
     encoder = Encoder(vocabulary_file(name), end_id=7)
     for _ in range(30):
         texts = {n: "".join(draw.choices(parts, k=draw.randint(0, 25))) for n in range(60)}
         found = encoder.encode(pa.array(texts.values()))
-        assert [ids.tolist() for ids in np.split(found.ids, found.offsets[1:-1])] == [*whole_ids(name, texts, 7).values()]
+        by_text = [ids.tolist() for ids in np.split(found.ids, found.offsets[1:-1])]
+        assert by_text == [*whole_ids(name, texts, 7).values()]
 
 
 def test_sentence_ends():
@@ -109,8 +116,9 @@ def test_odd_rows_are_packed_whole(odd, nothing):
 
 
 def test_packing_does_not_depend_on_partitions(sample):
-    results = (pack(rows, jobs.training_encoder(), Packing(shard_bytes=1 << 19)) for rows in (sample, sample.repartition(7)))
-    assert sorted(next(results).collect()) == sorted(next(results).collect())
+    encoder, packing = jobs.training_encoder(), Packing(shard_bytes=1 << 19)
+    first, second = (sorted(pack(rows, encoder, packing).collect()) for rows in (sample, sample.repartition(7)))
+    assert first == second
 
 
 def test_the_packing_job_pads_little(spark, small_data, sample_texts):
