@@ -4,7 +4,8 @@ Cheap filters come first and each stage sees only what the one before it kept. E
 Parquet to shared storage and read again, so a lost executor costs part of one stage at most.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,23 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder."""
-    docs = jobs.read(spark, sf_dir, "documents")
+    docs, spent = jobs.read(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir), instead_of=spent)
+        spent = [docs]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its padded training sequences."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="DIR", help="folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, metavar="DIR", help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, metavar="ID", help="token that fills a sequence")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    packing.sequences(run(spark, arguments.data), arguments.pad_id).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
