@@ -65,7 +65,8 @@ PIECE_LENGTH = 256
 # Pieces decoded side by side; their number must fit beside a history in 63 bits.
 _PIECES_AT_ONCE = 1 << 14
 
-RESTORE_BYTES = 6 << 20
+# Each distinct word of a block is decoded once, so larger blocks save work.
+RESTORE_BYTES = 8 << 20
 
 
 def _is_letter(character: str) -> bool:
@@ -268,8 +269,9 @@ class Deobfuscator:
         starts = offsets[owners] + PIECE_LENGTH * numbers
         lengths = np.minimum(offsets[owners + 1] - starts, PIECE_LENGTH)
         histories = np.where(numbers == 0, _EDGE, 0)
+        by_length = np.argsort(lengths)
         for first in range(0, len(starts), _PIECES_AT_ONCE):
-            some = slice(first, first + _PIECES_AT_ONCE)
+            some = by_length[first : first + _PIECES_AT_ONCE]
             for positions, chosen in _viterbi(arcs, self.model, starts[some], lengths[some], histories[some]):
                 written[positions] = chosen
         utf8_lengths = np.searchsorted([1, 0x80, 0x800, 0x10000], written, side="right")

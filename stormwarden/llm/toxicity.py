@@ -1,7 +1,7 @@
 """Score documents for toxicity after undoing leetspeak, spacing and repetition.
 
 A few abusive words make a document toxic, however long the rest is. So the restored text is scored by a noisy-OR
-of learned *cues*, which are words or beginnings of words, and not by a sum that the other words would drown.
+of learned *cues*, which are words or their beginnings, and not by a sum that the other words would drown.
 Where the labels show that cues also stray into long harmless texts, the score is corrected for their density.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormwarden.llm.blocks import Words, blocks, owners_of, packed, unpacked
+from stormwarden.llm.blocks import Words, blocks, offsets_of, owners_of, packed, unpacked
 from stormwarden.llm.corpus import map_text, share, store, texts
 from stormwarden.llm.deobfuscation import RESTORE_BYTES, Deobfuscator
 from stormwarden.operators.frames import aggregate, extend
 
 PREFIX_LENGTHS = (4, 5, 6)
+# A beginning with this mark is found only in texts that have two different words with it.
+_FAMILY = "+"
 
 # The lower end of Wilson's interval, at two standard deviations, for the toxic share of a cue's documents.
 _CONFIDENCE = "(toxic + 2 - 2 * sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4)"
@@ -40,24 +43,44 @@ class CueLearning:
     min_strength: float = 0.6
 
 
-def _features(words: pa.Array) -> pa.Array:
-    """All words, then all their beginnings of each length. A final space marks a whole word."""
-    whole = pc.binary_join_element_wise(words, "", " ")
-    return pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in PREFIX_LENGTHS)])
+def _features(whole: pa.Array) -> pa.Array:
+    """All words with their final space; then their beginnings of each length, or null, plain and as a family."""
+    cuts = pa.concat_arrays([pc.utf8_slice_codeunits(whole, 0, length) for length in PREFIX_LENGTHS])
+    beginnings = pc.if_else(pc.ends_with(cuts, " "), None, cuts)
+    return pa.concat_arrays([whole, beginnings, pc.binary_join_element_wise(beginnings, "", _FAMILY)])
 
 
-def _occurrences(restored: pa.Array, cues: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each pair of a text and a feature that it has, once, and the features: the given cues, or else all."""
-    words = Words.of(restored)
-    vocabulary, codes = words.distinct()
-    features = _features(vocabulary)
-    cues = features.unique() if cues is None else cues
-    by_word = pc.index_in(features, cues).fill_null(-1).to_numpy().reshape(1 + len(PREFIX_LENGTHS), -1)
-    telling = np.flatnonzero((by_word >= 0).any(axis=0)[codes])
-    width = max(len(cues), len(vocabulary), 1)
-    owners, codes = np.divmod(pd.unique(owners_of(words.offsets)[telling] * width + codes[telling]), width)
-    found = by_word[:, codes]
-    return *np.divmod(pd.unique((owners * width + found)[found >= 0]), width), cues
+class _Occurrences(NamedTuple):
+    """Text ``owners[i]`` has feature ``features[found[i]]`` in ``hits[i]`` of its words."""
+
+    owners: np.ndarray
+    found: np.ndarray
+    hits: np.ndarray
+    features: pa.Array
+
+    @classmethod
+    def of(cls, restored: pa.Array, cues: pa.Array | None = None) -> _Occurrences:
+        """Those of the given cues, or else of all features."""
+        words = Words.of(restored)
+        (vocabulary, codes), owners = words.distinct(), owners_of(words.offsets)
+        whole = pc.binary_join_element_wise(vocabulary, "", " ")
+        if cues is not None:
+            stems = (pc.utf8_slice_codeunits(column, 0, min(PREFIX_LENGTHS)) for column in (whole, cues))
+            telling = pc.is_in(*stems).to_numpy(zero_copy_only=False)
+            rows = np.flatnonzero(telling[codes])
+            whole, owners, codes = whole.filter(telling), owners[rows], offsets_of(telling)[codes[rows]]
+        features = _features(whole)
+        cues = features.unique().drop_null() if cues is None else cues
+        by_word = pc.index_in(features, cues).fill_null(-1).to_numpy().reshape(1 + 2 * len(PREFIX_LENGTHS), -1)
+
+        width = max(len(cues), len(whole), 1)
+        uses, used = pd.factorize(owners * width + codes)
+        owners, codes = np.divmod(used, width)
+        kinds, columns = np.nonzero(by_word[:, codes] >= 0)
+        pairs, paired = pd.factorize(owners[columns] * width + by_word[kinds, codes[columns]])
+        owners, found = np.divmod(paired, width)
+        held = np.bincount(pairs) > pc.ends_with(cues, _FAMILY).to_numpy(zero_copy_only=False)[found]
+        return cls(owners[held], found[held], np.bincount(pairs, np.bincount(uses)[columns])[held], cues)
 
 
 def _candidates(examples: DataFrame, learning: CueLearning) -> pa.Table:
@@ -65,10 +88,10 @@ def _candidates(examples: DataFrame, learning: CueLearning) -> pa.Table:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            owners, found, features = _occurrences(block["text"])
+            owners, found, _, features = _Occurrences.of(block["text"])
             is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
             toxic, clean = (np.bincount(found[rows], minlength=len(features)) for rows in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"cue": features, "toxic": toxic, "clean": clean})
+            yield pa.record_batch({"cue": features, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
 
     by_block = examples.mapInArrow(count, "cue string, toxic bigint, clean bigint")
     counts = aggregate(by_block, ["cue"], toxic="sum(toxic)", clean="sum(clean)")
@@ -96,7 +119,8 @@ def _independent(holdings: np.ndarray, clean: np.ndarray, min_strength: float) -
 
 def _evidence(restored: pa.Array, cues: pa.Array, strengths: np.ndarray) -> pa.StructArray:
     """Per text its ``cues``, best first, the ``log_odds`` of their noisy-OR, and their ``log_density`` per word."""
-    owners, found, _ = _occurrences(restored, cues)
+    owners, found, hits, _ = _Occurrences.of(restored, cues)
+    n_hits = np.bincount(owners, hits, len(restored))
     order = np.lexsort((found, owners))
     owners, found = owners[order], found[order]
     offsets = np.searchsorted(owners, np.arange(len(restored) + 1)).astype(np.int32)
@@ -106,7 +130,7 @@ def _evidence(restored: pa.Array, cues: pa.Array, strengths: np.ndarray) -> pa.S
         [
             pa.ListArray.from_arrays(offsets, pc.ascii_rtrim(cues.take(found), " ")),
             np.log(-np.expm1(log_harmless)) - log_harmless,
-            np.log(np.maximum(np.diff(offsets), 1) / n_words),
+            np.log(np.maximum(n_hits, 1) / n_words),
         ],
         ["cues", "log_odds", "log_density"],
     )
@@ -156,7 +180,7 @@ class ToxicityModel:
         row_bytes = len(cues) // 8 + 1
 
         def holding(block: pa.Array) -> pa.Array:
-            owners, found, _ = _occurrences(block, cues)
+            owners, found, *_ = _Occurrences.of(block, cues)
             bits = np.zeros((len(block), 8 * row_bytes), bool)
             bits[owners, found] = True
             return packed(np.packbits(bits), row_bytes * np.arange(len(block) + 1))
