@@ -262,7 +262,7 @@ def _match(passages: DataFrame, n_shards: int, repeats: Repeats) -> DataFrame:
                 yield from shard.repeated_spans(batch[first:last])
 
     roles = "explode(array_compact(array(if(is_source, false, NULL), if(is_visitor, true, NULL))))"
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     gathered = extend(passages.where("shard >= 0"), is_visit=roles).repartition(min(partitions, n_shards), "shard")
     return stack(
         [
