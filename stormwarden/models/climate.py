@@ -18,7 +18,7 @@ from stormwarden.models.silhouette import estimated_silhouettes
 from stormwarden.operators.frames import aggregate, extend, local_frame
 from stormwarden.operators.joins import TILE, tiles
 from stormwarden.parallel import task_count
-from stormwarden.sources.storage import materialize
+from stormwarden.sources.storage import discard, materialize
 
 # The columns of a profile, and the columns of a climate zone that stand for them.
 PROFILE_COLUMNS = tuple(f"{variable}_{name}" for name in ("mean", "std") for variable in VARIABLES)
@@ -135,6 +135,7 @@ class ClusterChoice:
         )
         placed = materialize(points.selectExpr("*", placings).selectExpr(*points.columns, "clustering", "nearest.*"))
         estimates = estimated_silhouettes(placed, options.silhouette_error, settings.seed).collect()
+        discard(placed)
         return cls(search, candidates, {row.clustering: row.silhouette for row in estimates})
 
     @property

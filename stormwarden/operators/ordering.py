@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormwarden.operators.frames import aggregate, extend
-from stormwarden.operators.joins import Lookup
+from stormwarden.operators.frames import aggregate, extend, stack
 from stormwarden.sources.storage import materialize
 
 
@@ -21,8 +20,8 @@ def _sort_columns(order: Sequence[str]) -> list[Column]:
 def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
     """Add, per amount, ``<name>``: its sum up to and including this row, and ``<name>_total``: the group's sum.
 
-    The rows are cut into consecutive slices. A row's total is the sum within its slice plus the sums of the slices
-    before it, and only those sums, one row per slice, ever meet in one task.
+    The rows are cut into consecutive slices. Each is led by an extra row that carries the sum of the slices before
+    it, and only those sums, one row per slice, ever meet in one task.
     """
     ranged = frame.repartitionByRange(*by, *_sort_columns(order))
     # Stored, because the slices come from a sample and both passes below must see the same ones.
@@ -33,17 +32,21 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], **
     offsets = sums.selectExpr(
         "_group",
         "_slice",
-        *(f"coalesce(sum({name}) OVER ({group} 1 PRECEDING), 0) AS _before_{name}" for name in amounts),
-        *(f"sum({name}) OVER ({group} UNBOUNDED FOLLOWING) AS {name}_total" for name in amounts),
+        "true AS _leads",
+        *(f"coalesce(sum({name}) OVER ({group} 1 PRECEDING), 0) AS _add_{name}" for name in amounts),
+        *(f"sum({name}) OVER ({group} UNBOUNDED FOLLOWING) AS _all_{name}" for name in amounts),
     )
-    within = f"PARTITION BY _group, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    own = extend(sliced, _leads="false", **{f"_add_{name}": sql for name, sql in amounts.items()})
     # One slice per task; hashing the slices would leave some tasks idle and give others several.
-    regrouped = sliced.repartitionById(len(sliced.inputFiles()) + 1, "_slice")
-    return Lookup(offsets, ["_group", "_slice"]).attach(regrouped, "inner").selectExpr(
+    regrouped = stack([own, offsets]).repartitionById(len(sliced.inputFiles()) + 1, "_slice")
+    within = f"PARTITION BY _group, _slice ORDER BY _leads DESC, {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    totals = regrouped.selectExpr(
         *frame.columns,
-        *(f"_before_{name} + sum({sql}) OVER ({within}) AS {name}" for name, sql in amounts.items()),
-        *(f"{name}_total" for name in amounts),
+        "_leads",
+        *(f"sum(_add_{name}) OVER ({within}) AS {name}" for name in amounts),
+        *(f"first(_all_{name}) OVER ({within}) AS {name}_total" for name in amounts),
     )
+    return totals.where("NOT _leads").drop("_leads")
 
 
 def ranked(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
