@@ -4,6 +4,7 @@ import math
 import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormwarden.llm.blocks import BLOCK_BYTES, block_slices
-from stormwarden.operators.frames import extend
+from stormwarden.operators.frames import aggregate, extend
 from stormwarden.operators.ordering import running_totals
 from stormwarden.sources.storage import discard, materialize
 
@@ -21,6 +22,16 @@ from stormwarden.sources.storage import discard, materialize
 MOST_SHARDS = 1 << 22
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time unless the session says otherwise; a task holds several copies of a batch.
+
+    The setting stays, because results are computed only after an operator has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
 
 
 def readable(text: Column | str) -> Column:
@@ -30,6 +41,7 @@ def readable(text: Column | str) -> Column:
 
 def texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, neither of them null."""
+    _keep_batches_small(documents.sparkSession)
     identified = documents.where("doc_id IS NOT NULL")
     return identified.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
 
@@ -80,6 +92,18 @@ def store(frame: DataFrame, instead_of: Sequence[DataFrame] = ()) -> DataFrame:
     return stored
 
 
+def most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` rows of a stored table: all whose count ``n`` reaches the least power of two that allows it.
+
+    A limit would gather the best rows of every partition in one task; a threshold needs only a small histogram.
+    """
+    by_digits = aggregate(extend(counts, digits="length(bin(n))"), ["digits"], rows="count(*)").collect()
+    levels = sorted(by_digits, reverse=True)
+    totals = accumulate(level.rows for level in levels)
+    too_few_digits = next((level.digits for level, total in zip(levels, totals) if total > size), 0)
+    return counts.where(f"n >= {1 << too_few_digits}").toArrow().combine_chunks()
+
+
 def text_bytes(documents: DataFrame) -> int:
     """The size of all texts together."""
     return texts(documents).selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]

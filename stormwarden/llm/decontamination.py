@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ from stormwarden.llm.blocks import (
     hashed,
     offsets_of,
     owners_of,
-    positions_in,
     ranges,
     window_hashes,
 )
@@ -86,36 +84,48 @@ def sliding_fingerprints(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.n
     return prints
 
 
+def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T
+
+
 class HammingIndex:
-    """Finds all stored fingerprints within a radius, through one table per block of 16 bits."""
+    """Finds all stored fingerprints within a radius, through tables for each block of 16 bits.
+
+    A fingerprint within the radius is within a quarter of it in some block, and within a third in two. One table per
+    block lists the fingerprints that are within a quarter. Another marks, as one of 64 bits each, those within a
+    third, so that most probes are ruled out before any list is read.
+    """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _N_BLOCKS]
-        self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T:
-            keys = (block[:, None] ^ flips).reshape(-1)
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = np.argsort(keys, kind="stable") // len(flips)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries.astype(np.int32)))
+        listed, marked = (values[np.bitwise_count(values) <= radius // parts] for parts in (_N_BLOCKS, _N_BLOCKS - 1))
+        self._lists, self._marks = [], np.zeros((_N_BLOCKS, _BLOCK_VALUES), np.uint64)
+        for block, marks in zip(_blocks_of(fingerprints), self._marks):
+            keys = (block[:, None] ^ listed).reshape(-1)
+            entries = np.argsort(keys, kind="stable") // len(listed)
+            self._lists.append((offsets_of(np.bincount(keys, minlength=_BLOCK_VALUES)), entries.astype(np.int32)))
+            for bit in range(64):
+                marks[block[bit::64, None] ^ marked] |= np.uint64(1 << bit)
+
+    def _plausible(self, probes: np.ndarray) -> np.ndarray:
+        once, twice = np.zeros((2, len(probes)), np.uint64)
+        for keys, marks in zip(_blocks_of(probes), self._marks):
+            found = marks.take(keys)
+            twice |= once & found
+            once |= found
+        return np.flatnonzero(twice != 0)
 
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of all pairs of a probe and a stored fingerprint within the radius, each pair once."""
-        pairs = [np.empty(0, np.int64)]
-        for first in range(0, len(probes), _PROBES):
-            some = probes[first : first + _PROBES]
-            for keys, (taken, offsets, entries) in zip(some.view(np.uint16).reshape(-1, _N_BLOCKS).T, self._tables):
-                hits = np.flatnonzero(taken.take(keys))
-                slots = keys[hits].astype(np.int64)
-                cursors, stops = offsets[slots], offsets[slots + 1]
-                while len(hits):
-                    stored = entries.take(cursors)
-                    close = np.flatnonzero(np.bitwise_count(some[hits] ^ self._fingerprints.take(stored)) <= self._radius)
-                    pairs.append((first + hits[close]) * len(self._fingerprints) + stored[close])
-                    more = np.flatnonzero(cursors + 1 < stops)
-                    hits, cursors, stops = hits[more], cursors[more] + 1, stops[more]
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))
+        pairs, plausible = [], self._plausible(probes)
+        for some in np.array_split(plausible, len(plausible) // _PROBES + 1):
+            for keys, (offsets, entries) in zip(_blocks_of(probes[some]).astype(np.int64), self._lists):
+                counts = offsets[keys + 1] - offsets[keys]
+                asking, stored = np.repeat(some, counts), entries[ranges(offsets[keys], counts)]
+                close = np.bitwise_count(probes[asking] ^ self._fingerprints.take(stored)) <= self._radius
+                pairs.append(asking[close] * len(self._fingerprints) + stored[close])
+        return np.divmod(np.sort(pd.unique(np.concatenate(pairs))), len(self._fingerprints))
 
 
 class ItemIndex:
@@ -129,9 +139,8 @@ class ItemIndex:
 
         hashes, weights = (column.to_numpy() for column in shingles.flatten().flatten())
         owners = owners_of(offsets_of(shingles.value_lengths().to_numpy()))
-        order = np.argsort(hashes ^ owners)
-        self._shingle_keys = (hashes ^ owners)[order]
-        self._shingle_shares = (weights / np.bincount(owners, weights)[owners])[order]
+        self._shingle_keys = pd.Index(hashes ^ owners)
+        self._shingle_shares = weights / np.bincount(owners, weights)[owners]
 
         ladder = np.array(sorted(settings.window_sizes))
         sizes = ladder[np.searchsorted(ladder, self._lengths, side="right") - 1]
@@ -152,7 +161,7 @@ class ItemIndex:
             owners = np.searchsorted(offsets, positions, side="right") - 1
             rows = np.column_stack([owners, items[entries], positions - shifts[entries]])
             found.append(rows[positions + size <= offsets[owners + 1]])
-        return np.unique(np.concatenate(found), axis=0)
+        return pd.DataFrame(np.concatenate(found)).drop_duplicates().to_numpy()
 
     def _similarities(self, candidates: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         owners, items, starts = candidates.T
@@ -160,8 +169,9 @@ class ItemIndex:
         lasts = np.minimum(starts + self._lengths[items], offsets[owners + 1]) - self._settings.shingle_words
         counts = np.maximum(lasts - firsts + 1, 0)
         rows = np.repeat(np.arange(len(candidates)), counts)
-        slots = positions_in(self._shingle_keys, shingles[ranges(firsts, counts)] ^ items[rows])
-        rows, slots = np.divmod(pd.unique((rows * len(self._shingle_keys) + slots)[slots >= 0]), len(self._shingle_keys))
+        slots = self._shingle_keys.get_indexer(shingles[ranges(firsts, counts)] ^ items[rows])
+        n_slots = len(self._shingle_keys)
+        rows, slots = np.divmod(pd.unique((rows * n_slots + slots)[slots >= 0]), n_slots)
         return np.bincount(rows, self._shingle_shares[slots], len(candidates)).round(9)
 
     def matches(self, block: pa.RecordBatch) -> pa.RecordBatch:
@@ -180,8 +190,8 @@ class ItemIndex:
                 "similarity": similarities,
             }
         )[similarities >= self._settings.min_similarity]
-        best = found.sort_values(["similarity", "start"], ascending=[False, True]).drop_duplicates(["doc_id", "item_id"])
-        return pa.RecordBatch.from_pandas(best, preserve_index=False)
+        best_first = found.sort_values(["similarity", "start"], ascending=[False, True])
+        return pa.RecordBatch.from_pandas(best_first.drop_duplicates(["doc_id", "item_id"]), preserve_index=False)
 
 
 def _weighted_items(benchmark: DataFrame, settings: Decontamination) -> DataFrame:
@@ -229,7 +239,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Decontamina
 def contamination_report(
     documents: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
-    """For every row ``doc_id``, whether it is ``contaminated``, the ``item_ids`` in it and their best ``similarity``."""
+    """For every row ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and their best ``similarity``."""
     leaks = find_leaks(documents, benchmark, settings)
     found = aggregate(leaks, ["doc_id"], item_ids="sort_array(collect_list(item_id))", similarity="max(similarity)")
     report = extend(

@@ -16,10 +16,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stormwarden.llm.blocks import (
     Words,
+    block_slices,
     blocks,
     code_points,
     map_characters,
@@ -30,7 +30,7 @@ from stormwarden.llm.blocks import (
     run_offsets,
     strings,
 )
-from stormwarden.llm.corpus import map_text, share, texts
+from stormwarden.llm.corpus import map_text, most_frequent, share, store, texts
 from stormwarden.operators.frames import aggregate
 
 # Characters that leetspeak writes for letters.
@@ -65,8 +65,9 @@ PIECE_LENGTH = 256
 # Pieces decoded side by side; their number must fit beside a history in 63 bits.
 _PIECES_AT_ONCE = 1 << 14
 
-# Each distinct word of a block is decoded once, so larger blocks save work.
+# Each distinct word of a block is decoded once, so larger blocks save work. Those words are taken in parts.
 RESTORE_BYTES = 8 << 20
+_DISTINCT_BYTES = 1 << 20
 
 
 def _is_letter(character: str) -> bool:
@@ -84,6 +85,19 @@ def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(codes, amounts, len(distinct))
 
 
+def _count_ngrams(words: pa.Array, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest n-gram that ends at each letter and each end of a run of letters, and how often they occur."""
+    points, offsets = code_points(pc.binary_join_element_wise(" ", pc.utf8_lower(words), " ", ""))
+    symbols = map_characters(points, symbol)
+    grams, within_word = symbols.copy(), np.ones(len(symbols), bool)
+    for back in range(1, ORDER):
+        earlier = np.roll(symbols, back)
+        grams |= (earlier * within_word) << _BITS * back
+        within_word &= earlier != _EDGE
+    spoken = grams != _EDGE << _BITS | _EDGE
+    return _summed(grams[spoken], np.repeat(occurrences, np.diff(offsets))[spoken])
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """Letter n-grams within words, interpolated by the method of Witten and Bell.
@@ -99,24 +113,18 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, documents: DataFrame, size: int = 1 << 18) -> CharacterModel:
-        """Count the n-grams of all texts and keep the ``size`` most frequent; the others back off to shorter ones."""
+        """Count the n-grams of all texts and keep the most frequent, at most ``size``; others back off."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, RESTORE_BYTES):
                 words, codes = Words.of(block["text"]).distinct()
-                points, offsets = code_points(pc.binary_join_element_wise(" ", pc.utf8_lower(words), " ", ""))
-                symbols = map_characters(points, symbol)
-                grams, within_word = symbols.copy(), np.ones(len(symbols), bool)
-                for back in range(1, ORDER):
-                    earlier = np.roll(symbols, back)
-                    grams |= (earlier * within_word) << _BITS * back
-                    within_word &= earlier != _EDGE
-                spoken = grams != _EDGE << _BITS | _EDGE
-                grams, counts = _summed(grams[spoken], np.repeat(np.bincount(codes), np.diff(offsets))[spoken])
-                yield pa.record_batch({"gram": grams, "n": counts.astype(np.int64)})
+                occurrences = np.bincount(codes)
+                for part in block_slices(words, _DISTINCT_BYTES):
+                    grams, counts = _count_ngrams(words[part], occurrences[part])
+                    yield pa.record_batch({"gram": grams, "n": counts.astype(np.int64)})
 
         by_block = texts(documents).select("text").mapInArrow(count, "gram bigint, n bigint")
-        kept = aggregate(by_block, ["gram"], n="sum(n)").orderBy(F.desc("n"), "gram").limit(size).toArrow()
+        kept = most_frequent(store(aggregate(by_block, ["gram"], n="sum(n)")), size)
         return cls.of(kept["gram"].to_numpy(), kept["n"].to_numpy())
 
     @classmethod
@@ -282,7 +290,9 @@ class Deobfuscator:
         """The restored form of each text of a block. Each distinct span is decoded once."""
         spans = _spans(block)
         distinct, codes = spans.distinct()
-        return pc.ascii_rtrim(spans.joined(self.decode(distinct).take(codes), ""), " ")
+        parts = [self.decode(distinct[part]) for part in block_slices(distinct, _DISTINCT_BYTES)]
+        decoded = pa.chunked_array(parts, pa.string()).combine_chunks()
+        return pc.ascii_rtrim(spans.joined(decoded.take(codes), ""), " ")
 
     def restored(self, text: Column | str) -> Column:
         """The text as lower-case words of letters with single spaces. A text without words becomes empty."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,9 @@ UNDETERMINED = "und"
 # With the profile size, this bounds what is collected and broadcast.
 MOST_LANGUAGES = 2000
 
+# Characters whose n-grams are held at once.
+STRIP_CHARACTERS = 1 << 19
+
 _CHARACTER_BITS = 21
 _BLOCK_BYTES = 256 << 10
 
@@ -36,24 +41,48 @@ def _letter(character: str) -> int:
     return ord(character.lower()[0]) if character.isalpha() else 1
 
 
-def _count_ngrams(block: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's sorted distinct n-grams; then per group of texts and n-gram: the group, its position, its count."""
+class _Tally(NamedTuple):
+    """Group ``groups[i]`` of texts has n-gram ``grams[codes[i]]`` ``counts[i]`` times. Groups and n-grams ascend."""
+
+    grams: np.ndarray
+    groups: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, groups: np.ndarray, grams: np.ndarray, weights: np.ndarray | None = None) -> _Tally:
+        codes, grams = pd.factorize(grams, sort=True)
+        slots = groups.astype(np.int64) * len(grams) + codes
+        if slots.max(initial=0) < 4 * len(slots):
+            table = np.bincount(slots, weights)
+            cells = np.flatnonzero(table)
+            counts = table[cells]
+        else:
+            cells, slots = np.unique(slots, return_inverse=True)
+            counts = np.bincount(slots, weights)
+        return cls(grams, *np.divmod(cells, max(len(grams), 1)), counts.astype(np.int64, copy=False))
+
+    def merged(self, other: _Tally) -> _Tally:
+        rows = ((tally.groups, tally.grams[tally.codes], tally.counts) for tally in (self, other))
+        return _Tally.of(*map(np.concatenate, zip(*rows)))
+
+
+def _count_ngrams(block: pa.Array, groups: np.ndarray) -> _Tally:
+    """The n-grams of a block of texts by group. A very long text is counted strip by strip."""
     points, offsets = code_points(pc.binary_join_element_wise(" ", block.cast(pa.string()), "  ", ""))
-    symbols = map_characters(points, _letter)
-    first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
-    pairs = first << _CHARACTER_BITS | second
-    triples = pairs << _CHARACTER_BITS | third
-    candidates = (first, first > 1), (pairs, (first > 1) | (second > 1)), (triples, second > 1)
-    group_of = np.repeat(groups, np.diff(offsets))[:-2]
-    codes, grams = pd.factorize(np.concatenate([gram[within_word] for gram, within_word in candidates]), sort=True)
-    cells = np.concatenate([group_of[within_word] for _, within_word in candidates]) * len(grams) + codes
-    if cells.max(initial=0) < 4 * len(cells):
-        table = np.bincount(cells)
-        cells = np.flatnonzero(table)
-        counts = table[cells]
-    else:
-        cells, counts = np.unique(cells, return_counts=True)
-    return grams, *np.divmod(cells, max(len(grams), 1)), counts
+    group_of = np.repeat(groups.astype(np.int32), np.diff(offsets))
+
+    def count_strip(start: int) -> _Tally:
+        strip = slice(start, start + STRIP_CHARACTERS + 2)
+        symbols, owners = map_characters(points[strip], _letter), group_of[strip][:-2]
+        first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
+        pairs = first << _CHARACTER_BITS | second
+        triples = pairs << _CHARACTER_BITS | third
+        candidates = (first, first > 1), (pairs, (first > 1) | (second > 1)), (triples, second > 1)
+        rows = ((owners[within_word], grams[within_word]) for grams, within_word in candidates)
+        return _Tally.of(*map(np.concatenate, zip(*rows)))
+
+    return reduce(_Tally.merged, map(count_strip, range(0, len(points) - 2, STRIP_CHARACTERS)))
 
 
 @dataclass(frozen=True)
@@ -74,7 +103,7 @@ class LanguageProfiles:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, 4 * _BLOCK_BYTES):
                 names = block["lang"].dictionary_encode()
-                grams, groups, codes, counts = _count_ngrams(block["text"], names.indices.to_numpy().astype(np.int64))
+                grams, groups, codes, counts = _count_ngrams(block["text"], names.indices.to_numpy())
                 yield pa.record_batch({"lang": names.dictionary.take(groups), "gram": grams[codes], "n": counts})
 
         rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable("text").alias("text"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,11 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from stormwarden.llm.blocks import WHITE_SPACE, flat_bytes, ranges, run_offsets
+from stormwarden.llm.blocks import WHITE_SPACE, block_slices, flat_bytes, ranges, run_offsets
 
 # The piece that ends a document. It is the root of the trie.
 END = b""
 
+# Words whose arcs are held at once.
+_LATTICE_BYTES = 128 << 10
+
 
 def read_pieces(model_path: str) -> dict[bytes, float]:
     """The pieces of a SentencePiece vocabulary with their relative weights. A space stands for the start of a word.
@@ -42,8 +46,7 @@ def read_pieces(model_path: str) -> dict[bytes, float]:
     return pieces
 
 
-@dataclass(frozen=True)
-class _Lattice:
+class _Lattice(NamedTuple):
     """The arcs of many words, in steps by how far into its word each begins, and the forward log probabilities."""
 
     begins: np.ndarray
@@ -116,19 +119,23 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        lattice = self._lattice(words)
-        return lattice.forward[lattice.word_ends]
+        likelihoods = np.empty(len(words))
+        for part in block_slices(words, _LATTICE_BYTES):
+            lattice = self._lattice(words[part])
+            likelihoods[part] = lattice.forward[lattice.word_ends]
+        return likelihoods
 
     def expected_counts(self, words: pa.Array, occurrences: np.ndarray) -> np.ndarray:
         """By node, how often each piece is expected to be used when each word is spelled so many times."""
-        lattice = self._lattice(words)
-        # First each arc's share of the paths into its end, then, going backwards, the number of times it is taken.
-        taken = np.exp(
-            lattice.forward[lattice.begins] + self.log_probabilities[lattice.nodes] - lattice.forward[lattice.ends]
-        )
-        visits = np.zeros(len(lattice.forward))
-        visits[lattice.word_ends] = occurrences
-        for step in reversed(lattice.steps):
-            taken[step] *= visits[lattice.ends[step]]
-            np.add.at(visits, lattice.begins[step], taken[step])
-        return np.bincount(lattice.nodes, taken, len(self.log_probabilities))
+        counts = np.zeros(len(self.log_probabilities))
+        for part in block_slices(words, _LATTICE_BYTES):
+            begins, ends, nodes, steps, word_ends, forward = self._lattice(words[part])
+            # First each arc's share of the paths into its end, then, going backwards, how often it is taken.
+            taken = np.exp(forward[begins] + self.log_probabilities[nodes] - forward[ends])
+            visits = np.zeros(len(forward))
+            visits[word_ends] = occurrences[part]
+            for step in reversed(steps):
+                taken[step] *= visits[ends[step]]
+                np.add.at(visits, begins[step], taken[step])
+            counts += np.bincount(nodes, taken, len(counts))
+        return counts

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stormwarden.llm.blocks import Words, blocks, owners_of, run_offsets
-from stormwarden.llm.corpus import share, store, texts
+from stormwarden.llm.corpus import most_frequent, share, store, texts
 from stormwarden.llm.lattice import PieceModel
-from stormwarden.operators.frames import aggregate, extend, stack
+from stormwarden.operators.frames import aggregate, stack
 
 SMOOTHING = 0.5
 
@@ -50,11 +49,11 @@ def _expected_counts(word_counts: DataFrame, pieces: PieceModel) -> np.ndarray:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value.log_probabilities))
-        for block in blocks(batches, 256 << 10):
-            counts += shared.value.expected_counts(block["text"], block["n"].to_numpy())
+        for batch in batches:
+            counts += shared.value.expected_counts(batch["word"], batch["n"].to_numpy())
         yield pa.record_batch({"node": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = word_counts.selectExpr("word AS text", "n").mapInArrow(expect, "node bigint, n double")
+    by_task = word_counts.mapInArrow(expect, "node bigint, n double")
     totals = aggregate(by_task, ["node"], n="sum(n)").toArrow()
     return np.bincount(totals["node"], totals["n"], len(pieces.log_probabilities)).astype(float)
 
@@ -85,21 +84,15 @@ class LanguageModel:
         """
         word_counts = store(count_words(documents))
         n_documents = texts(documents).count()
-        levels = extend(word_counts, level="length(bin(n))")
-        classes = aggregate(levels, ["level"], words="count(*)", tokens="sum(n)", least="min(n)").collect()
-        classes.sort(key=lambda row: -row.level)
-        sizes = accumulate(row.words for row in classes)
-        least = min((row.least for row, size in zip(classes, sizes) if size <= COMMON_WORDS), default=None)
-        common = word_counts.where(f"n >= {least} AND octet_length(word) <= {_COMMON_WORD_BYTES}" if least else "false")
+        n_words, n_distinct = word_counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+        common = most_frequent(word_counts.where(f"octet_length(word) <= {_COMMON_WORD_BYTES}"), COMMON_WORDS)
 
         pieces = PieceModel.of(vocabulary)
         given = prior_pieces * np.exp(pieces.log_probabilities)
         given[0] += n_documents
         for _ in range(adaptation_steps):
             pieces = pieces.reweighted(given + _expected_counts(word_counts, pieces))
-        n_tokens = n_documents + sum(row.tokens for row in classes)
-        n_distinct = (n_documents > 0) + sum(row.words for row in classes)
-        return cls(pieces, word_counts, common.toArrow().combine_chunks(), n_documents, n_tokens, n_distinct)
+        return cls(pieces, word_counts, common, n_documents, n_words + n_documents, n_distinct + (n_documents > 0))
 
     def _parts(self, documents: DataFrame) -> DataFrame:
         """One row per document with all that a task can tell, and one per block and word that is not common."""
@@ -108,7 +101,7 @@ class LanguageModel:
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces, common = shared.value
             common_counts = np.append(common["n"], 0)
-            for block in blocks(batches, 3 << 20):
+            for block in blocks(batches, 4 << 20):
                 words = Words.of(pc.ascii_lower(block["text"]))
                 (vocabulary, codes), owners = words.distinct(), owners_of(words.offsets)
                 counts = common_counts[pc.index_in(vocabulary, common["word"]).fill_null(-1).to_numpy()]

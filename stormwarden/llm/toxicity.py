@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormwarden.functions.sql import uniform
 from stormwarden.llm.blocks import Words, blocks, offsets_of, owners_of, packed, unpacked
 from stormwarden.llm.corpus import map_text, share, store, texts
 from stormwarden.llm.deobfuscation import RESTORE_BYTES, Deobfuscator
@@ -172,7 +173,9 @@ class ToxicityModel:
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         verdicts = aggregate(known, ["doc_id"], toxic="max(int(toxic)) = 1")
-        drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learning.max_examples)
+        # Thinned first, so that the limit has few rows to gather.
+        placed = extend(verdicts, place=f"{uniform('doc_id')} * {verdicts.count()}")
+        drawn = placed.where(f"place < {2 * learning.max_examples}").orderBy("place").limit(learning.max_examples)
         labelled = texts(documents).join(F.broadcast(drawn), "doc_id")
         examples = store(labelled.select("toxic", deobfuscator.restored("text").alias("text")))
         candidates = _candidates(examples, learning)
