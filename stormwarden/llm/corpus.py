@@ -21,6 +21,9 @@ from stormwarden.sources.storage import discard, materialize
 # Every task holds the first id of every shard, so their number is bounded; beyond it the shards grow.
 MOST_SHARDS = 1 << 22
 
+# So many ids of documents to drop go to every task, and the texts stay where they are. More are joined by a shuffle.
+BROADCAST_IDS = 1 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -48,7 +51,9 @@ def texts(documents: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose id is not among the unwanted ones."""
-    ids = unwanted.select("doc_id")
+    ids = store(unwanted.select("doc_id"))
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     return documents.where("doc_id IS NOT NULL").join(ids, "doc_id", "left_anti").to(documents.schema)
 
 
