@@ -30,11 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 20 words or more that occurred earlier. A document that loses all its words goes."""
-    cleaned = substring_dedup.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
+    cleaned = substring_dedup.remove_repeats(docs)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(F.when(F.col("n_removed") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
+    # Not a filter: Spark would give a filter its own copy of the removal, and so cut every text twice.
+    kept = F.when(F.expr("n_removed = 0"), F.array("row")).when(F.expr("n_removed < n_words"), F.array(row))
+    return cleaned.select(F.inline(kept))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
