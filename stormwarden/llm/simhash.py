@@ -5,14 +5,15 @@ fingerprints with the same number of set bits, and two tiles whose numbers diffe
 since none of their pairs can be within it.
 
 To keep the work from growing with the square of the corpus, tiles are formed within groups. The bits are cut into
-``radius + 1`` bands, and two fingerprints within the radius agree on a whole band (Manku et al., 2007), so they share
-the group that a hash of that band chooses. No link is lost.
+``radius + k`` bands, and two fingerprints within the radius agree on ``k`` whole bands (Manku et al., 2007), so they
+share the group that a hash of those bands chooses. No link is lost. A larger corpus gets a larger ``k``, and so more
+groups of the same size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ SEED = 42
 # Pairs compared at once; few enough to stay in the processor's cache.
 _STRIP_PAIRS = 1 << 15
 
+# At a radius of 3, three agreeing bands tell two billion groups apart.
+_MOST_AGREEING_BANDS = 3
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -88,14 +92,31 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tu
             yield top + rows, columns
 
 
+def grouping_masks(n_groups: int, radius: int) -> list[int]:
+    """Sets of bits such that two fingerprints within the radius agree on all bits of at least one.
+
+    Every fingerprint is compared once per mask, with a group that is overfull if the mask takes fewer values than
+    there should be groups. Wider masks are more numerous, so the layout with the fewest comparisons is chosen.
+    """
+
+    def layout(agreeing: int) -> list[int]:
+        n_bands = radius + agreeing
+        edges = (64 * band // n_bands for band in range(n_bands + 1))
+        bands = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+        return [sum(chosen) for chosen in combinations(bands, agreeing)]
+
+    def comparisons(masks: list[int]) -> float:
+        return sum(max(1, n_groups / 2 ** mask.bit_count()) for mask in masks)
+
+    return min(map(layout, range(1, _MOST_AGREEING_BANDS + 1)), key=comparisons)
+
+
 def _tiles(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """One row per tile: its ``group``, the ``ones`` of its fingerprints, its ``part`` and its ``members``."""
     n_groups = math.ceil(distinct.count() / settings.group_size)
-    n_bands = settings.radius + 1
-    edges = [64 * band // n_bands for band in range(n_bands + 1)]
-    masks = [np.uint64((1 << high) - (1 << low)).astype(np.int64) for low, high in zip(edges, edges[1:])]
-    groups = [f"{band * n_groups} + pmod(xxhash64(bits & {mask}L), {n_groups})" for band, mask in enumerate(masks)]
-    # With one group per band, all bands would repeat the same comparisons.
+    masks = np.array(grouping_masks(n_groups, settings.radius), np.uint64).view(np.int64)
+    groups = [f"{n * n_groups} + pmod(xxhash64(bits & {mask}L), {n_groups})" for n, mask in enumerate(masks)]
+    # With one group per mask, all masks would repeat the same comparisons.
     placed = extend(distinct, group=f"explode(array({', '.join(groups) if n_groups > 1 else '0L'}))")
     placed = extend(placed, ones="bit_count(bits)")
     keys = ["group", "ones"]

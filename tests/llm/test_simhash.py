@@ -6,9 +6,9 @@ import random
 import pytest
 import xxhash
 
-from stormwarden.llm import components, jobs
+from stormwarden.llm import components, jobs, simhash
 from stormwarden.llm.components import EDGE_SCHEMA, connected_components
-from stormwarden.llm.simhash import SimHash, drop_near_duplicates, links, near_duplicate_groups
+from stormwarden.llm.simhash import SimHash, drop_near_duplicates, grouping_masks, links, near_duplicate_groups
 from stormwarden.operators.frames import local_frame
 from tests.llm.support import ODD_TEXTS, by_id, corpus, lower_words, prose
 
@@ -48,8 +48,25 @@ def test_components_of_paths_stars_and_tangles(spark, monkeypatch):
     assert sorted(found) == sorted((node, least) for node, least in expected.items() if node != least)
 
 
-@pytest.mark.parametrize("settings", [SimHash(), SimHash(group_size=100, tile_size=4), SimHash(3, 6, 300, 16)])
-def test_tiles_lose_no_link(spark, settings):
+@pytest.mark.parametrize(("n_groups", "n_masks"), [(0, 4), (2**16, 4), (2**22, 10), (2**31, 20)])
+def test_masks_widen_with_the_corpus_and_one_avoids_any_three_bits(n_groups, n_masks):
+    masks = grouping_masks(n_groups, radius=3)
+    assert len(masks) == n_masks and all(2 ** mask.bit_count() >= n_groups for mask in masks)
+    for flipped in itertools.combinations([1 << bit for bit in range(64)], 3):
+        assert any(mask & sum(flipped) == 0 for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("settings", "growth"),
+    [
+        (SimHash(), 1),
+        (SimHash(group_size=100, tile_size=4), 1),
+        (SimHash(3, 6, 300, 16), 1),
+        (SimHash(group_size=10), 2**25),
+    ],
+)
+def test_tiles_lose_no_link(spark, monkeypatch, settings, growth):
+    monkeypatch.setattr(simhash, "grouping_masks", lambda n_groups, radius: grouping_masks(growth * n_groups, radius))
     draw, prints = random.Random(2), {0, 2**64 - 1}
     while len(prints) < 600:
         near = draw.choice(sorted(prints)) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 7)))
