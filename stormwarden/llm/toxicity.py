@@ -7,7 +7,7 @@ Where the labels show that cues also stray into long harmless texts, the score i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormwarden.functions.sql import uniform
-from stormwarden.llm.blocks import Words, blocks, offsets_of, owners_of, packed, unpacked
+from stormwarden.llm.blocks import Words, blocks, offsets_of, owners_of, packed, ranges
 from stormwarden.llm.corpus import map_text, share, store, texts
 from stormwarden.llm.deobfuscation import RESTORE_BYTES, Deobfuscator
 from stormwarden.operators.frames import aggregate, extend
@@ -28,7 +28,7 @@ PREFIX_LENGTHS = (4, 5, 6)
 # A beginning with this mark is found only in texts that have two different words with it.
 _FAMILY = "+"
 
-# The lower end of Wilson's interval, at two standard deviations, for the toxic share of a cue's documents.
+# The lower end of Wilson's interval, at two standard deviations, for the toxic share of a cue's distinct texts.
 _CONFIDENCE = "(toxic + 2 - 2 * sqrt(toxic * clean / (toxic + clean) + 1)) / (toxic + clean + 4)"
 _EVIDENCE = "cues array<string>, log_odds double, log_density double"
 _NEWTON_STEPS = 50
@@ -40,7 +40,6 @@ class CueLearning:
 
     # Labelled rows to learn from at most. If there are more, they are drawn by a hash of the id.
     max_examples: int = 100_000
-    max_cues: int = 4096
     min_strength: float = 0.6
 
 
@@ -84,37 +83,58 @@ class _Occurrences(NamedTuple):
         return cls(owners[held], found[held], np.bincount(pairs, np.bincount(uses)[columns])[held], cues)
 
 
-def _candidates(examples: DataFrame, learning: CueLearning) -> pa.Table:
-    """The features that go with toxic examples most surely, best first, with their ``toxic`` and ``clean`` counts."""
+def _candidates(examples: DataFrame, toxic_keys: np.ndarray, min_strength: float) -> DataFrame:
+    """Every strong feature as ``cue``, ``strength``, ``clean_rows`` and ``holders``, the surest first.
+
+    Each label adds to the strength, but the order counts a text once, so that copies cannot lift its ordinary words
+    above its real cue. ``holders`` are the cue's toxic examples, as packed positions among the sorted ``toxic_keys``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             owners, found, _, features = _Occurrences.of(block["text"])
-            is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
-            toxic, clean = (np.bincount(found[rows], minlength=len(features)) for rows in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"cue": features, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
+            is_toxic, copies = (block[name].to_numpy(zero_copy_only=False)[owners] for name in ("toxic", "copies"))
+            counts = {}
+            for label, rows in (("toxic", is_toxic), ("clean", ~is_toxic)):
+                counts[label] = np.bincount(found[rows], minlength=len(features))
+                counts[f"{label}_rows"] = np.bincount(found[rows], copies[rows], len(features)).astype(np.int64)
+            yield pa.record_batch({"cue": features, **counts}).filter(counts["toxic"] + counts["clean"] > 0)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            owners, found, _, features = _Occurrences.of(block["text"])
+            numbers = np.searchsorted(toxic_keys, block["key"].to_numpy()).astype(np.int32)
+            counts = np.bincount(found, minlength=len(features))
+            holders = packed(numbers[owners[np.argsort(found)]], offsets_of(counts))
+            yield pa.record_batch({"cue": features, "holders": holders}).filter(counts > 0)
 
-    by_block = examples.mapInArrow(count, "cue string, toxic bigint, clean bigint")
-    counts = aggregate(by_block, ["cue"], toxic="sum(toxic)", clean="sum(clean)")
-    strong = extend(counts, strength="toxic / (toxic + clean + 1)").where(f"strength >= {learning.min_strength}")
-    best = strong.orderBy(F.expr(_CONFIDENCE).desc(), F.length("cue").desc(), "cue").limit(learning.max_cues)
-    return best.toArrow()
+    names = ("toxic", "toxic_rows", "clean", "clean_rows")
+    by_block = examples.mapInArrow(count, "cue string, " + ", ".join(f"{name} bigint" for name in names))
+    counts = aggregate(by_block, ["cue"], **{name: f"sum({name})" for name in names})
+    rated = extend(counts, strength="toxic_rows / (toxic_rows + clean_rows + 1)", confidence=_CONFIDENCE)
+    located = examples.where("toxic").mapInArrow(locate, "cue string, holders binary")
+    strong = rated.where(f"strength >= {min_strength}").join(located.hint("merge"), "cue")
+    held = aggregate(strong, ["cue", "confidence", "strength", "clean_rows"], holders="collect_list(holders)")
+    best_first = store(held).orderBy(F.desc("confidence"), F.length("cue").desc(), "cue")
+    return best_first.select("cue", "strength", "clean_rows", "holders")
 
 
-def _independent(holdings: np.ndarray, clean: np.ndarray, min_strength: float) -> np.ndarray:
-    """Which candidates stay strong without the toxic examples that any one better cue explains.
+def _independent(candidates: Iterable[Row], copies: np.ndarray, min_strength: float) -> dict[str, float]:
+    """The candidates, with their strengths, that stay strong without the toxic rows that any one better cue explains.
 
     The ordinary words of a much-copied toxic document fail this: they occur only where its real cue does.
-    ``holdings`` has a row of bits per toxic example, one bit per candidate.
+    Only the chosen are remembered: toxic example ``e`` has those numbered ``explaining[offsets[e]:offsets[e + 1]]``.
     """
-    chosen = np.zeros(len(clean), bool)
-    chosen_holders = np.zeros((len(clean), -(-len(holdings) // 8)), np.uint8)
-    for candidate in range(len(clean)):
-        holders = np.packbits(holdings[:, candidate // 8] & 128 >> candidate % 8)
-        shared = np.bitwise_count(chosen_holders[chosen] & holders).sum(axis=1).max(initial=0)
-        own = int(np.bitwise_count(holders).sum() - shared)
-        if own / (own + clean[candidate] + 1) >= min_strength:
-            chosen[candidate], chosen_holders[candidate] = True, holders
+    chosen, explaining, offsets = {}, np.empty(0, np.int32), np.zeros(len(copies) + 1, np.int64)
+    for cue, strength, clean_rows, parts in candidates:
+        holders = np.frombuffer(b"".join(parts), np.int32)
+        firsts, counts = offsets[holders], offsets[holders + 1] - offsets[holders]
+        shared = np.bincount(explaining[ranges(firsts, counts)], np.repeat(copies[holders], counts)).max(initial=0)
+        own = copies[holders].sum() - shared
+        if own / (own + clean_rows + 1) >= min_strength:
+            explaining = np.insert(explaining, firsts, len(chosen))
+            offsets += offsets_of(np.bincount(holders, minlength=len(copies)))
+            chosen[cue] = strength
     return chosen
 
 
@@ -170,6 +190,7 @@ class ToxicityModel:
         """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
         A null label is no label, and of conflicting ones 1 counts. Without toxic examples there are no cues.
+        Rows with the same label and restored text are one example for the base rate and the density correction.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         verdicts = aggregate(known, ["doc_id"], toxic="max(int(toxic)) = 1")
@@ -177,21 +198,13 @@ class ToxicityModel:
         placed = extend(verdicts, place=f"{uniform('doc_id')} * {verdicts.count()}")
         drawn = placed.where(f"place < {2 * learning.max_examples}").orderBy("place").limit(learning.max_examples)
         labelled = texts(documents).join(F.broadcast(drawn), "doc_id")
-        examples = store(labelled.select("toxic", deobfuscator.restored("text").alias("text")))
-        candidates = _candidates(examples, learning)
-        cues = candidates["cue"].combine_chunks()
-        row_bytes = len(cues) // 8 + 1
-
-        def holding(block: pa.Array) -> pa.Array:
-            owners, found, *_ = _Occurrences.of(block, cues)
-            bits = np.zeros((len(block), 8 * row_bytes), bool)
-            bits[owners, found] = True
-            return packed(np.packbits(bits), row_bytes * np.arange(len(block) + 1))
-
-        rows = examples.where("toxic").select(map_text("text", "binary", holding).alias("bits")).toArrow()
-        holdings = unpacked(rows["bits"].combine_chunks(), np.uint8).reshape(-1, row_bytes)
-        chosen = _independent(holdings, candidates["clean"].to_numpy(), learning.min_strength)
-        kept, strengths = cues.filter(chosen), candidates["strength"].to_numpy()[chosen]
+        restored = labelled.select("toxic", deobfuscator.restored("text").alias("text"))
+        examples = store(extend(aggregate(restored, ["toxic", "text"], copies="count(*)"), key="xxhash64(text)"))
+        toxic_examples = examples.where("toxic").select("key", "copies").toArrow().sort_by("key")
+        keys, copies = (column.to_numpy() for column in toxic_examples.columns)
+        candidates = _candidates(examples, keys, learning.min_strength)
+        chosen = _independent(candidates.toLocalIterator(), copies, learning.min_strength)
+        kept, strengths = pa.array(list(chosen), pa.string()), np.array(list(chosen.values()))
 
         found = map_text("text", _EVIDENCE, lambda block: _evidence(block, kept, strengths))
         rated = examples.select("toxic", found.alias("found")).selectExpr(
