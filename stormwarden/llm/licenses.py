@@ -5,7 +5,7 @@ TF-IDF vectors of words and word pairs. A file that names no license inherits th
 directory above it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from stormwarden.llm.license_templates import TEMPLATES
 from stormwarden.operators.frames import aggregate, extend
 from stormwarden.operators.joins import Lookup
 
-# Names of license files, and the words that mark a lower-cased line as part of a legal notice.
+# Names of license files, and the words by which a legal notice is located in a lower-cased text.
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 LEGAL_WORDS = "licen[cs]|copyright|rights reserved|permission|permitted|warrant|distribut|public domain|proprietary"
 
@@ -51,15 +51,50 @@ def _postings(templates: DataFrame) -> DataFrame:
     return aggregate(weights, ["term", "idf"], postings="collect_list(struct(license, wording, weight))")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value again for every element of an array that ``use`` goes through."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spans(hits: Column) -> Column:
+    """Each group of the ascending numbers that lie closer to each other than to the rest, as ``first << 32 | last``.
+
+    Every distance that occurs is tried, so the groups range from runs of neighbours to all numbers together.
+    """
+
+    def within(reach: Column) -> Column:
+        firsts = F.filter(hits, lambda hit, n: F.coalesce(hit - F.get(hits, n - 1) > reach, F.lit(True)))
+        lasts = F.filter(hits, lambda hit, n: F.coalesce(F.get(hits, n + 1) - hit > reach, F.lit(True)))
+        return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(first.cast("bigint"), 32) + last)
+
+    distances = F.array_distinct(F.transform(hits, lambda hit, n: F.coalesce(hit - F.get(hits, n - 1), F.lit(1))))
+    return F.array_distinct(F.flatten(F.transform(distances, within)))
+
+
+def _blocks(parts: Column, margins: Sequence[int]) -> Column:
+    """The unbroken text over each group of lines or paragraphs with legal words, once with each margin of parts."""
+
+    def cut(parts: Column, span: Column, margin: int) -> Column:
+        first, last = F.greatest(F.shiftright(span, 32) - margin, F.lit(0)), span % (1 << 32) + margin
+        return F.array_join(F.slice(parts, (first + 1).cast("int"), (last - first + 1).cast("int")), " ")
+
+    def all_of(parts: Column) -> Column:
+        hits = F.array_compact(F.transform(parts, lambda part, n: F.when(part.rlike(LEGAL_WORDS), n)))
+        cuts = F.transform(_once(hits, _spans), lambda span: F.array(*(cut(parts, span, size) for size in margins)))
+        return F.flatten(cuts)
+
+    return _once(parts, all_of)
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared of a lower-cased text: each run of legal lines, and all of them together.
+    """What is compared of a lower-cased text: the blocks around its legal words, with everything between them.
 
+    A wrapped notice may begin and end without such a word, so blocks also take in the next line or their paragraphs.
     A license file is also compared as a whole and by paragraphs, since a long license names itself only in its title.
     """
-    lines = F.transform(F.split(text, r"\R"), lambda line: F.when(line.rlike(LEGAL_WORDS), line).otherwise("\f"))
-    notices = F.array_join(lines, " ")
+    paragraphs = F.split(F.regexp_replace(text, r"\R", "\n"), r"\n[^\p{L}\p{N}]*\n")
     whole = F.when(is_license_file, F.array_prepend(F.split(text, r"\R\s*\R"), text)).otherwise(F.array())
-    found = F.concat(F.split(notices, r"\f[\f ]*"), F.array(F.translate(notices, "\f", "")), whole)
+    found = F.concat(_blocks(F.split(text, r"\R"), margins=(0, 1)), _blocks(paragraphs, margins=(0,)), whole)
     return F.array_distinct(F.filter(F.transform(found, lambda part: F.trim(part)), lambda part: part != ""))
 
 
