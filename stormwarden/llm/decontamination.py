@@ -5,6 +5,10 @@ are cut into four blocks. Two fingerprints within the radius are within a quarte
 2012), so tables of all such block values find every one of them. Each candidate is then verified exactly: the share
 of the item's weighted shingles that the document has at that place must reach the threshold.
 
+A copy may be shorter than the window, or edited beyond the radius. It must still have one of the item's *anchors*: its
+heaviest shingles, so many that the others cannot reach the threshold. A text with an anchor is searched by its shingles
+unless a fingerprint has already led to the complete item, so no place that reaches the threshold is missed.
+
 Words are compared without case and punctuation.
 """
 
@@ -43,6 +47,8 @@ _BLOCK_VALUES = 1 << 16
 _STRIP = 1 << 12
 _PROBES = 1 << 14
 _VERIFIED_SHINGLES = 1 << 20
+# Allowance for rounding in running sums of shares. It only admits more candidates.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -142,6 +148,13 @@ class ItemIndex:
         self._shingle_keys = pd.Index(hashes ^ owners)
         self._shingle_shares = weights / np.bincount(owners, weights)[owners]
 
+        heaviest_first = np.lexsort((-weights, owners))
+        shares = self._shingle_shares[heaviest_first]
+        # Each earlier item adds 1 to the running sum.
+        anchors = heaviest_first[np.cumsum(shares) - shares - owners <= 1 - settings.min_similarity + _ROUNDING]
+        codes, self._anchors = pd.Index(hashes[anchors]).factorize()
+        self._anchor_offsets, self._anchor_items = offsets_of(np.bincount(codes)), owners[anchors][np.argsort(codes)]
+
         ladder = np.array(sorted(settings.window_sizes))
         sizes = ladder[np.searchsorted(ladder, self._lengths, side="right") - 1]
         offsets = offsets_of(self._lengths)
@@ -174,13 +187,45 @@ class ItemIndex:
         rows, slots = np.divmod(pd.unique((rows * n_slots + slots)[slots >= 0]), n_slots)
         return np.bincount(rows, self._shingle_shares[slots], len(candidates)).round(9)
 
+    def _verified(self, candidates: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        parts = np.array_split(candidates, self._lengths[candidates[:, 1]].sum() // _VERIFIED_SHINGLES + 1)
+        return np.concatenate([self._similarities(part, shingles, offsets) for part in parts]).astype(float)
+
+    def _places(self, pairs: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Candidates for rows of a text and an item: each shingle of the item from which enough weight follows."""
+        owners, items = pairs.T
+        counts = np.maximum(np.diff(offsets)[owners] - self._settings.shingle_words + 1, 0)
+        bounds, positions = offsets_of(counts), ranges(offsets[owners], counts)
+        rows = owners_of(bounds)
+        slots = self._shingle_keys.get_indexer(shingles[positions] ^ items[rows])
+        held = np.flatnonzero(slots >= 0)
+        rows, running = rows[held], np.append(0, np.cumsum(self._shingle_shares[slots[held]]))
+        ends = np.minimum(held + self._lengths[items[rows]] - self._settings.shingle_words + 1, bounds[rows + 1])
+        enough = running[np.searchsorted(held, ends)] - running[:-1] >= self._settings.min_similarity - _ROUNDING
+        return np.column_stack([pairs[rows], positions[held]])[enough]
+
+    def _anchored(self, complete: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Candidates in the texts that have an anchor of an item, except where the ``complete`` item was found."""
+        n_anchors, n_items = len(self._anchors), len(self._item_ids)
+        slots = self._anchors.get_indexer(shingles)
+        positions = np.flatnonzero(slots >= 0)
+        owners = np.searchsorted(offsets, positions, side="right") - 1
+        owners, slots = np.divmod(pd.unique(owners * n_anchors + slots[positions]), n_anchors)
+        counts = np.diff(self._anchor_offsets)[slots]
+        keys = np.repeat(owners, counts) * n_items + self._anchor_items[ranges(self._anchor_offsets[slots], counts)]
+        pairs = np.column_stack(np.divmod(np.setdiff1d(keys, complete[:, 0] * n_items + complete[:, 1]), n_items))
+        parts = np.array_split(pairs, np.diff(offsets)[pairs[:, 0]].sum() // _VERIFIED_SHINGLES + 1)
+        return np.concatenate([self._places(part, shingles, offsets) for part in parts])
+
     def matches(self, block: pa.RecordBatch) -> pa.RecordBatch:
         """The best verified place of each item in each text of a block."""
         hashes, offsets = normalised_words(block["text"])
-        candidates = self._candidates(hashes, offsets)
         shingles = window_hashes(hashes, self._settings.shingle_words).view(np.int64)
-        parts = np.array_split(candidates, self._lengths[candidates[:, 1]].sum() // _VERIFIED_SHINGLES + 1)
-        similarities = np.concatenate([self._similarities(part, shingles, offsets) for part in parts]).astype(float)
+        candidates = self._candidates(hashes, offsets)
+        similarities = self._verified(candidates, shingles, offsets)
+        anchored = self._anchored(candidates[similarities == 1], shingles, offsets)
+        candidates = np.concatenate([candidates, anchored])
+        similarities = np.concatenate([similarities, self._verified(anchored, shingles, offsets)])
         owners, items, starts = candidates.T
         found = pd.DataFrame(
             {
