@@ -31,7 +31,7 @@ from stormwarden.llm.blocks import (
     strings,
 )
 from stormwarden.llm.corpus import map_text, most_frequent, share, store, texts
-from stormwarden.operators.frames import aggregate
+from stormwarden.operators.frames import aggregate, extend
 
 # Characters that leetspeak writes for letters.
 LOOK_ALIKES = {
@@ -102,6 +102,7 @@ def _count_ngrams(words: pa.Array, occurrences: np.ndarray) -> tuple[np.ndarray,
 class CharacterModel:
     """Letter n-grams within words, interpolated by the method of Witten and Bell.
 
+    Of a history's total, ``pruned`` belongs to n-grams that are not listed; the shorter history shares that out.
     The arrays of amounts end with an extra 0, which is what an unknown n-gram or history finds.
     """
 
@@ -110,10 +111,11 @@ class CharacterModel:
     histories: np.ndarray
     totals: np.ndarray
     continuations: np.ndarray
+    pruned: np.ndarray
 
     @classmethod
     def fit(cls, documents: DataFrame, size: int = 1 << 18) -> CharacterModel:
-        """Count the n-grams of all texts and keep the most frequent, at most ``size``; others back off."""
+        """Count every order over all texts. Of the highest only, at most the ``size`` most frequent are listed."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, RESTORE_BYTES):
@@ -124,20 +126,23 @@ class CharacterModel:
                     yield pa.record_batch({"gram": grams, "n": counts.astype(np.int64)})
 
         by_block = texts(documents).select("text").mapInArrow(count, "gram bigint, n bigint")
-        kept = most_frequent(store(aggregate(by_block, ["gram"], n="sum(n)")), size)
-        return cls.of(kept["gram"].to_numpy(), kept["n"].to_numpy())
+        longest = aggregate(by_block, ["gram"], n="sum(n)")
+        endings = (f"if(gram >= {1 << _BITS * k}, gram & {(1 << _BITS * (k + 1)) - 1}, NULL)" for k in range(ORDER))
+        every_order = longest.selectExpr(f"explode(array_compact(array({', '.join(endings)}))) AS gram", "n")
+        counts = store(aggregate(every_order, ["gram"], n="sum(n)"))
+        shorter = counts.where(f"gram <= {_HISTORY}").toArrow()
+        listed = pa.concat_tables([shorter, most_frequent(counts.where(f"gram > {_HISTORY}"), size)])
+        preceded = extend(counts, history=f"shiftright(gram, {_BITS})")
+        return cls.of(listed, aggregate(preceded, ["history"], total="sum(n)", continuations="count(*)").toArrow())
 
     @classmethod
-    def of(cls, longest: np.ndarray, occurrences: np.ndarray) -> CharacterModel:
-        """The model for the counts of the longest n-gram at each position, from which the shorter ones follow."""
-        reaching = [longest >> _BITS * order > 0 for order in range(ORDER)]
-        grams, counts = _summed(
-            np.concatenate([longest[rows] & (1 << _BITS * (order + 1)) - 1 for order, rows in enumerate(reaching)]),
-            np.concatenate([occurrences[rows] for rows in reaching]),
-        )
-        histories, totals = _summed(grams >> _BITS, counts)
-        continuations = np.diff(run_offsets(grams >> _BITS))
-        return cls(grams, np.append(counts, 0), histories, np.append(totals, 0), np.append(continuations, 0))
+    def of(cls, listed: pa.Table, by_history: pa.Table) -> CharacterModel:
+        """The model for n-grams (``gram``, ``n``) and all histories (``history``, ``total``, ``continuations``)."""
+        grams, counts = (column.to_numpy() for column in listed.sort_by("gram").columns)
+        histories, totals, continuations = (column.to_numpy() for column in by_history.sort_by("history").columns)
+        pruned = totals - np.bincount(np.searchsorted(histories, grams >> _BITS), counts, len(histories))
+        amounts = (np.append(column, 0) for column in (totals, continuations, pruned))
+        return cls(grams, np.append(counts, 0), histories, *amounts)
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """The cost of the last symbol of each n-gram after the ones before it."""
@@ -149,7 +154,8 @@ class CharacterModel:
             history = positions_in(self.histories, gram >> _BITS)
             novelty = np.maximum(self.continuations[history], 1)
             seen = self.counts[positions_in(self.grams, gram)]
-            probability[rows] = (seen + novelty * probability[rows]) / (self.totals[history] + novelty)
+            backed_off = (novelty + self.pruned[history]) * probability[rows]
+            probability[rows] = (seen + backed_off) / (self.totals[history] + novelty)
         return -np.log(probability)[codes]
 
 
