@@ -3,10 +3,13 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from stormwarden.models import neighbours
+import pytest
+
+from stormwarden.models import forecasts, neighbours
 from stormwarden.models.oversampling import synthetic_examples
+from stormwarden.plans import warning
 from stormwarden.sources.storage import materialize
-from tests.support import SMALL_MODELS
+from tests.support import SMALL_MODELS, reading, reports, write_tables
 
 
 def files_stored_by(module, monkeypatch):
@@ -31,3 +34,21 @@ def test_oversampling_keeps_the_neighbours_but_not_the_search(spark, monkeypatch
     synthetic = synthetic_examples(examples, (300, 100), SMALL_MODELS.oversampling, 42)
     assert files and not any(file.exists() for file in files)
     assert len(synthetic.collect()) == 200
+
+
+def test_the_forecasters_copy_of_the_panel_is_gone_before_the_classifiers_are_fitted(spark, tmp_path, monkeypatch):
+    # Made-up towns and readings.
+    days = [f"2021-{month:02d}-09" for month in range(1, 6)]
+    warmth = [reading(town, day, 20 + number) for town in ("Alta", "Baja") for number, day in enumerate(days)]
+    flood = {"municipality": "Alta", "occurred_at": days[0], "authority": "CAS"}
+    data = write_tables(tmp_path, temperature_readings=warmth, incident_reports=reports(flood))
+    files = files_stored_by(forecasts, monkeypatch)
+
+    def inspect_and_stop(panel, *_):
+        assert files and not any(file.exists() for file in files)
+        assert len(panel.collect()) == len(warmth)
+        raise InterruptedError
+
+    monkeypatch.setattr(warning.Selection, "fit", inspect_and_stop)
+    with pytest.raises(InterruptedError):
+        warning.winner_posterior_density(spark, data, settings=SMALL_MODELS)
