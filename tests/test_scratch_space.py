@@ -1,13 +1,16 @@
 """Tables that only one step of a fit needs are given back before the next step."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from stormwarden.models import forecasts, neighbours
 from stormwarden.models.oversampling import synthetic_examples
 from stormwarden.plans import warning
+from stormwarden.sources import storage
 from stormwarden.sources.storage import materialize
 from tests.support import SMALL_MODELS, reading, reports, write_tables
 
@@ -52,3 +55,41 @@ def test_the_forecasters_copy_of_the_panel_is_gone_before_the_classifiers_are_fi
     monkeypatch.setattr(warning.Selection, "fit", inspect_and_stop)
     with pytest.raises(InterruptedError):
         warning.winner_posterior_density(spark, data, settings=SMALL_MODELS)
+
+
+def test_the_shuffle_behind_a_large_stored_table_is_freed(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(storage, "RELEASE_BYTES", 1)
+    earlier = shuffle_files()
+    stored, deadline = materialize(spark.range(1000).repartition(3, "id")), time.monotonic() + 30
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert stored.count() == 1000
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_oversampling_never_shuffles_two_vectors_in_a_row(spark, capsys):
+    examples = spark.range(0, 40, 1, 2).selectExpr(
+        "string(id) AS entity", "DATE'2020-01-01' AS period", "int(id < 10) AS label", "array(sin(id)) AS features"
+    )
+    synthetic_examples(examples, (30, 10), SMALL_MODELS.oversampling, 42).explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("base_features" in step and "neighbour_features" in step for step in shuffles)
+
+
+def test_cells_that_are_visited_in_turns_give_the_nearest_neighbours(spark, monkeypatch):
+    turns = []
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 90)
+    monkeypatch.setattr(neighbours, "TURN_BYTES", 2500)
+    monkeypatch.setattr(neighbours, "release_shuffles", turns.append)
+    points = spark.range(0, 100, 1, 2).selectExpr("id", "transform(sequence(1, 4), f -> sin(hash(id, f))) AS vector")
+    found = neighbours.nearest_neighbours(materialize(points), 3, 1.0, 42).collect()
+    vectors = np.array([row.vector for row in points.collect()])
+    nearest = np.square(vectors[:, None] - vectors).sum(axis=2).argsort(axis=1)[:, 1:4]
+    assert len(turns) > 1
+    assert [row.neighbour for row in sorted(found)] == nearest.ravel().tolist()
